@@ -59,3 +59,15 @@ def fresh_state_dir(spark: SparkSession, state_dir: str | None, label: str) -> s
         return state_dir
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{label}-{uuid.uuid4().hex}")
+
+
+def utc_date(spark: SparkSession, instant):
+    """Calendar date of a timestamp instant in UTC, whatever the session time zone."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    return F.to_date(F.to_utc_timestamp(instant, zone))
+
+
+def utc_hour(spark: SparkSession, instant):
+    """Start of the UTC hour of an instant, as an instant."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    return F.from_utc_timestamp(F.date_trunc("hour", F.to_utc_timestamp(instant, zone)), zone)

@@ -32,17 +32,20 @@ class PreparedBatch:
 
 
 def prepare_batch(files: DataFrame, item_vectors: DataFrame | None = None, cached: DataFrame | None = None,
-                  pdf_reader=None, image_reader=None, items_from=None) -> PreparedBatch:
+                  pdf_reader=None, image_reader=None, items_from=None, cache_from=None) -> PreparedBatch:
     """Scan, decode, list items, gate, and number the files that go on to matching.
 
-    ``items_from`` optionally replaces the item-line rule with a model (texts -> items frame).
+    ``items_from`` optionally replaces the item-line rule with a model (texts -> items frame);
+    ``cache_from`` computes vectors from the items with a model instead of the stored cache.
     """
     scanned = documents.scan_invoice_files(files)
     monitored = documents.filter_monitored_files(scanned)
     texts = cut_lineage(documents.extract_text(monitored, pdf_reader, image_reader))
     items = items_from(texts) if items_from is not None else documents.extract_items(texts)
     items = cut_lineage(items)
-    if cached is None:
+    if cached is None and cache_from is not None:
+        cached = cache_from(items)
+    elif cached is None:
         cached = cut_lineage(lookup_cached_embeddings(item_vectors))
     status = cut_lineage(gating.gate_files(scanned, texts, items, cached))
     ok = status.where(F.col("status") == gating.OK).select("path").join(
@@ -95,9 +98,9 @@ class BatchResult:
 def run_batch(files: DataFrame, catalog: DataFrame, items_before: DataFrame, namer,
               item_vectors: DataFrame | None = None, cached: DataFrame | None = None,
               batch_time: datetime | None = None, threshold: float = config.DEFAULT_THRESHOLD,
-              pdf_reader=None, image_reader=None, items_from=None) -> BatchResult:
+              pdf_reader=None, image_reader=None, items_from=None, cache_from=None) -> BatchResult:
     """The whole intake over one bounded set of files against the state left by earlier batches."""
-    prepared = prepare_batch(files, item_vectors, cached, pdf_reader, image_reader, items_from)
+    prepared = prepare_batch(files, item_vectors, cached, pdf_reader, image_reader, items_from, cache_from)
     resolved, additions = resolve_in_arrival_order(prepared.occurrences, prepared.cached, catalog, namer, threshold)
     resolved = cut_lineage(resolved)
     start_id = items_before.agg(F.coalesce(F.max("ID"), F.lit(0))).first()[0] + 1
