@@ -117,3 +117,77 @@ def rebuild_catalog_from_items(spark: SparkSession, tables_dir: str, out_dir: st
     out = fresh_state_dir(spark, out_dir, "rebuilt-catalog")
     numbered.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names), used to test the jobs above.
+
+CATALOG_STATS_SQL = """
+SELECT count(*) AS n_entries, count(DISTINCT raw_item_name) AS n_distinct_raw,
+       count(DISTINCT processed_item_name) AS n_distinct_names,
+       count(*) FILTER (WHERE processed_item_name = '') AS n_empty_names,
+       count(*) FILTER (WHERE processed_item_name = raw_item_name) AS n_name_is_raw,
+       CAST(CASE WHEN min(len(embedding)) = max(len(embedding)) THEN min(len(embedding)) END AS INTEGER) AS dimension,
+       min(added_at) AS first_added, max(added_at) AS last_added
+FROM catalog_entries
+"""
+
+CATALOG_GROWTH_SQL = """
+SELECT day, n_added, sum(n_added) OVER (ORDER BY day)::BIGINT AS n_total
+FROM (SELECT CAST(timezone('UTC', added_at) AS DATE) AS day, count(*) AS n_added FROM catalog_entries GROUP BY 1)
+"""
+
+CATALOG_NAME_CONFLICTS_SQL = """
+WITH f AS (SELECT raw_item_name, processed_item_name, min(entry_id) AS first_id, count(*) AS n
+           FROM catalog_entries GROUP BY 1, 2)
+SELECT raw_item_name, sum(n)::BIGINT AS n_entries, list(processed_item_name ORDER BY first_id) AS names
+FROM f GROUP BY 1 HAVING count(*) >= 2
+"""
+
+CHECK_CATALOG_CONSISTENCY_SQL = """
+WITH c AS (SELECT *, len(embedding) AS n,
+                  list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x))) AS finite
+           FROM catalog_entries),
+common AS (SELECT n FROM c WHERE embedding IS NOT NULL GROUP BY n ORDER BY count(*) DESC, n DESC LIMIT 1),
+ids AS (SELECT entry_id, count(*) AS times FROM c GROUP BY 1)
+SELECT DISTINCT entry_id, reason FROM (
+  SELECT entry_id, 'null_embedding' AS reason FROM c WHERE embedding IS NULL
+  UNION ALL SELECT c.entry_id, 'bad_dimension' FROM c, common WHERE c.embedding IS NOT NULL AND c.n <> common.n
+  UNION ALL SELECT entry_id, 'non_finite' FROM c WHERE embedding IS NOT NULL AND NOT finite
+  UNION ALL SELECT entry_id, 'not_unit' FROM c WHERE embedding IS NOT NULL AND finite
+    AND abs(sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) - 1) > 0.001
+  UNION ALL SELECT c.entry_id, 'duplicate_id' FROM c JOIN ids ON c.entry_id = ids.entry_id WHERE times >= 2
+  UNION ALL SELECT entry_id, 'null_name' FROM c WHERE raw_item_name IS NULL OR processed_item_name IS NULL)
+"""
+
+COMPACT_CATALOG_SQL = """
+SELECT entry_id, raw_item_name, processed_item_name, embedding FROM catalog_entries c
+WHERE NOT EXISTS (SELECT 1 FROM catalog_entries d WHERE d.entry_id < c.entry_id
+                  AND d.raw_item_name = c.raw_item_name AND d.embedding = c.embedding)
+"""
+
+NEAR_DUPLICATE_CATALOG_PAIRS_SQL = """
+SELECT * FROM (
+  SELECT a.entry_id AS entry_id_a, b.entry_id AS entry_id_b,
+         round(list_sum(list_transform(generate_series(1, len(a.embedding)),
+               lambda i: (a.embedding[i]::DOUBLE - b.embedding[i]::DOUBLE) ^ 2)), 6) AS distance,
+         a.processed_item_name AS name_a, b.processed_item_name AS name_b
+  FROM catalog_entries a JOIN catalog_entries b ON a.entry_id < b.entry_id
+  WHERE a.processed_item_name <> b.processed_item_name)
+WHERE 1.0 / (1.0 + distance) >= 0.9
+"""
+
+REBUILD_CATALOG_FROM_ITEMS_SQL = """
+WITH v AS (
+  SELECT item_text, embedding, embedded_at FROM item_vectors
+  WHERE model = 'embed-v2' AND embedding IS NOT NULL AND len(embedding) = 64
+    AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x)))),
+latest AS (SELECT item_text, max(embedded_at) AS t FROM v GROUP BY 1),
+cached AS (
+  SELECT v.item_text, min(v.embedding) AS embedding
+  FROM v JOIN latest ON v.item_text = latest.item_text AND v.embedded_at = latest.t
+  GROUP BY v.item_text HAVING min(v.embedding) = max(v.embedding))
+SELECT row_number() OVER (ORDER BY i.ID) AS entry_id, i.RAW_ITEM_DESCRIPTION AS raw_item_name,
+       i.PROCESSED_ITEM_DESCRIPTION AS processed_item_name, c.embedding
+FROM invoice_items i JOIN cached c ON c.item_text = i.RAW_ITEM_DESCRIPTION
+WHERE i.EXTRACTION_METHOD = 'LLM'
+"""

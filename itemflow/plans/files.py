@@ -137,3 +137,74 @@ def missing_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item strings of the invoices without a usable cached vector."""
     t = Tables(spark, tables_dir)
     return missing_embeddings_op(extract_items(spark, tables_dir), lookup_cached_embeddings(t.item_vectors))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names), used to test the jobs above.
+
+_SCANNED_SQL = """
+WITH scanned AS (
+  SELECT *, regexp_extract(path, '[^/]*$') AS name FROM landing_files
+  WHERE NOT starts_with(regexp_extract(path, '[^/]*$'), '.')
+    AND NOT starts_with(regexp_extract(path, '[^/]*$'), '_') AND length > 0),
+named AS (
+  SELECT *, CASE WHEN regexp_matches(name, '^\\.*[^.].*\\.([^.]*)$')
+                 THEN lower(regexp_extract(name, '^\\.*[^.].*\\.([^.]*)$', 1)) END AS extension
+  FROM scanned)"""
+
+FILTER_MONITORED_FILES_SQL = _SCANNED_SQL + """
+SELECT path, extension FROM named WHERE extension IN ('pdf', 'jpg', 'jpeg', 'png')
+"""
+
+IDENTIFY_FILES_SQL = _SCANNED_SQL + """,
+local AS (
+  SELECT path, CASE WHEN starts_with(path, 'file://') THEN substr(path, 8)
+                    WHEN starts_with(path, 'file:') THEN substr(path, 6) ELSE path END AS file_path
+  FROM scanned)
+SELECT path, file_path, regexp_extract(file_path, '[^/]*$') AS file_name,
+       (SELECT timezone('UTC', max(modificationTime)) FROM scanned) AS ingestion_time
+FROM local
+"""
+
+LATE_FILES_SQL = _SCANNED_SQL + """,
+t AS (SELECT max(modificationTime) AS as_of FROM scanned)
+SELECT path, modificationTime, (epoch_us(as_of) - epoch_us(modificationTime)) / 86400e6 AS age_days
+FROM scanned, t WHERE (epoch_us(as_of) - epoch_us(modificationTime)) / 86400e6 > 30
+"""
+
+FILE_INTAKE_REPORT_SQL = """
+WITH f AS (
+  SELECT *, regexp_extract(path, '[^/]*$') AS name, regexp_extract(path, '([^/]*)/[^/]*$', 1) AS folder
+  FROM landing_files),
+g AS (
+  SELECT *, NOT starts_with(name, '.') AND NOT starts_with(name, '_') AND length > 0 AS visible,
+         CASE WHEN regexp_matches(name, '^\\.*[^.].*\\.([^.]*)$')
+              THEN lower(regexp_extract(name, '^\\.*[^.].*\\.([^.]*)$', 1)) END AS extension
+  FROM f)
+SELECT folder, count(*) AS n_files, count(*) FILTER (WHERE visible) AS n_visible,
+       count(*) FILTER (WHERE visible AND extension IN ('pdf', 'jpg', 'jpeg', 'png')) AS n_monitored,
+       count(*) FILTER (WHERE length = 0) AS n_zero_bytes, sum(length)::BIGINT AS total_bytes
+FROM g GROUP BY folder
+"""
+
+DUPLICATE_INVOICE_FILES_SQL = _SCANNED_SQL + """
+SELECT path, group_key, group_size FROM (
+  SELECT path, min(path) OVER (PARTITION BY content) AS group_key, count(*) OVER (PARTITION BY content) AS group_size
+  FROM scanned)
+WHERE group_size >= 2
+"""
+
+RESENT_INVOICES_SQL = _SCANNED_SQL + """,
+stems AS (
+  SELECT path, CASE WHEN extension IS NULL THEN name
+                    ELSE substr(name, 1, length(name) - length(regexp_extract(name, '^\\.*[^.].*\\.([^.]*)$', 1)) - 1)
+               END AS stem
+  FROM named WHERE extension IN ('pdf', 'jpg', 'jpeg', 'png')),
+prior AS (
+  SELECT CASE WHEN regexp_matches(FILE_NAME, '^\\.*[^.].*\\.([^.]*)$')
+              THEN substr(FILE_NAME, 1, length(FILE_NAME)
+                          - length(regexp_extract(FILE_NAME, '^\\.*[^.].*\\.([^.]*)$', 1)) - 1)
+              ELSE FILE_NAME END AS stem,
+         count(*) AS prior_rows, max(INGESTION_TIME) AS last_prior_ingestion
+  FROM invoice_items GROUP BY 1)
+SELECT s.path, s.stem, p.prior_rows, p.last_prior_ingestion FROM stems s JOIN prior p ON s.stem = p.stem
+"""

@@ -179,3 +179,101 @@ def approx_top_raw_items(spark: SparkSession, tables_dir: str, share: float = 0.
     counts = items.groupBy(F.col("RAW_ITEM_DESCRIPTION").alias("raw_item")).agg(F.count("*").alias("n_rows_est"))
     n = items.count()
     return counts.where(F.col("n_rows_est") >= F.lit(share * n))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names), used to test the jobs above.
+
+ITEM_NAME_DRIFT_SQL = """
+SELECT RAW_ITEM_DESCRIPTION AS raw_item, count(*) AS n_rows,
+       count(DISTINCT PROCESSED_ITEM_DESCRIPTION) AS n_names,
+       arg_min(PROCESSED_ITEM_DESCRIPTION, ID) AS first_name,
+       arg_max(PROCESSED_ITEM_DESCRIPTION, ID) AS last_name
+FROM invoice_items GROUP BY RAW_ITEM_DESCRIPTION
+HAVING count(DISTINCT PROCESSED_ITEM_DESCRIPTION) >= 2
+"""
+
+PROCESSED_NAME_VARIANTS_SQL = """
+WITH p AS (
+  SELECT PROCESSED_ITEM_DESCRIPTION AS name, RAW_ITEM_DESCRIPTION AS raw, count(*) AS n,
+         count(*) FILTER (WHERE EXTRACTION_METHOD = 'LLM') AS n_llm
+  FROM invoice_items GROUP BY 1, 2)
+SELECT name AS processed_name, sum(n)::BIGINT AS n_rows, count(*) AS n_raw_variants,
+       sum(n_llm)::BIGINT AS n_llm_rows, first(raw ORDER BY n DESC, raw ASC) AS top_raw
+FROM p GROUP BY name
+"""
+
+TOP_PROCESSED_ITEMS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, processed_name) AS INTEGER) AS rank, processed_name, n_rows
+FROM (SELECT PROCESSED_ITEM_DESCRIPTION AS processed_name, count(*) AS n_rows FROM invoice_items GROUP BY 1)
+QUALIFY rank <= 20
+"""
+
+LLM_SHARE_BY_DAY_SQL = """
+SELECT CAST(INGESTION_TIME AS DATE) AS day, count(*) AS n_rows,
+       count(*) FILTER (WHERE EXTRACTION_METHOD = 'LLM') AS n_llm,
+       count(*) FILTER (WHERE EXTRACTION_METHOD = 'VECTORSTORE') AS n_vectorstore,
+       count(*) FILTER (WHERE EXTRACTION_METHOD = 'LLM') / count(*) AS llm_share,
+       count(DISTINCT FILE_NAME) AS n_files
+FROM invoice_items GROUP BY 1
+"""
+
+PASS_ITEM_SUMMARY_SQL = """
+SELECT FILE_NAME, INGESTION_TIME, count(*) AS n_rows, count(*) FILTER (WHERE EXTRACTION_METHOD = 'LLM') AS n_llm,
+       count(DISTINCT RAW_ITEM_DESCRIPTION) AS n_distinct_raw, min(ID) AS min_id, max(ID) AS max_id
+FROM invoice_items GROUP BY 1, 2
+"""
+
+VALIDATE_INVOICE_ITEMS_SQL = """
+WITH t AS (
+  SELECT *, count(*) OVER (PARTITION BY ID) AS times,
+         max(CASE WHEN EXTRACTION_METHOD = 'VECTORSTORE' THEN ID END)
+           OVER (PARTITION BY FILE_NAME, INGESTION_TIME) AS last_hit
+  FROM invoice_items)
+SELECT ID, 'null_value' AS reason FROM t
+WHERE ID IS NULL OR FILE_NAME IS NULL OR INGESTION_TIME IS NULL OR RAW_ITEM_DESCRIPTION IS NULL
+   OR PROCESSED_ITEM_DESCRIPTION IS NULL OR EXTRACTION_METHOD IS NULL
+UNION SELECT ID, 'bad_method' FROM t
+WHERE EXTRACTION_METHOD IS NULL OR EXTRACTION_METHOD NOT IN ('VECTORSTORE', 'LLM')
+UNION SELECT ID, 'duplicate_id' FROM t WHERE times >= 2
+UNION SELECT ID, 'order' FROM t WHERE EXTRACTION_METHOD = 'LLM' AND ID < last_hit
+"""
+
+_PASSES_SQL = """
+WITH passes AS (
+  SELECT FILE_NAME, INGESTION_TIME, min(ID) AS first_id, count(*) AS n_rows,
+         list_sort(list(RAW_ITEM_DESCRIPTION)) AS k
+  FROM invoice_items GROUP BY 1, 2)"""
+
+DEDUPE_REPLAYED_ROWS_SQL = _PASSES_SQL + """,
+replays AS (
+  SELECT p.FILE_NAME, p.INGESTION_TIME FROM passes p
+  WHERE EXISTS (SELECT 1 FROM passes q WHERE q.FILE_NAME = p.FILE_NAME AND q.k = p.k AND q.first_id < p.first_id))
+SELECT i.* FROM invoice_items i
+WHERE NOT EXISTS (SELECT 1 FROM replays r WHERE r.FILE_NAME = i.FILE_NAME AND r.INGESTION_TIME = i.INGESTION_TIME)
+"""
+
+DETECT_REPLAYED_FILES_SQL = _PASSES_SQL + """,
+f AS (
+  SELECT FILE_NAME, count(*) AS n_passes, sum(n_rows)::BIGINT AS n_rows, min(INGESTION_TIME) AS first_ingestion,
+         max(INGESTION_TIME) AS last_ingestion, count(DISTINCT k) = 1 AS same_items,
+         arg_min(INGESTION_TIME, first_id) AS first_time
+  FROM passes GROUP BY 1 HAVING count(*) >= 2),
+llm_first AS (
+  SELECT DISTINCT i.FILE_NAME, i.RAW_ITEM_DESCRIPTION FROM invoice_items i
+  JOIN f ON i.FILE_NAME = f.FILE_NAME AND i.INGESTION_TIME = f.first_time
+  WHERE i.EXTRACTION_METHOD = 'LLM'),
+flipped AS (
+  SELECT i.FILE_NAME, count(*) AS n FROM invoice_items i JOIN f ON i.FILE_NAME = f.FILE_NAME
+  WHERE i.INGESTION_TIME <> f.first_time AND i.EXTRACTION_METHOD = 'VECTORSTORE'
+    AND EXISTS (SELECT 1 FROM llm_first l WHERE l.FILE_NAME = i.FILE_NAME
+                AND l.RAW_ITEM_DESCRIPTION = i.RAW_ITEM_DESCRIPTION)
+  GROUP BY 1)
+SELECT f.FILE_NAME, n_passes, n_rows, first_ingestion, last_ingestion, same_items,
+       coalesce(flipped.n, 0)::BIGINT AS n_flipped
+FROM f LEFT JOIN flipped ON f.FILE_NAME = flipped.FILE_NAME
+"""
+
+APPROX_TOP_RAW_ITEMS_SQL = """
+SELECT RAW_ITEM_DESCRIPTION AS raw_item, count(*) AS n_rows_est FROM invoice_items GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM invoice_items)
+"""

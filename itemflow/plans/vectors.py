@@ -109,3 +109,45 @@ def approx_similarity_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
     values = scored.agg(F.percentile_approx("similarity", qs, 10000).alias("v"))
     return values.select(F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("value"))))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names), used to test the jobs above.
+
+LOOKUP_CACHED_EMBEDDINGS_SQL = """
+WITH v AS (
+  SELECT item_text, embedding, embedded_at FROM item_vectors
+  WHERE model = 'embed-v2' AND embedding IS NOT NULL AND len(embedding) = 64
+    AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x)))),
+latest AS (SELECT item_text, max(embedded_at) AS t FROM v GROUP BY 1)
+SELECT v.item_text, min(v.embedding) AS embedding
+FROM v JOIN latest ON v.item_text = latest.item_text AND v.embedded_at = latest.t
+GROUP BY v.item_text HAVING min(v.embedding) = max(v.embedding)
+"""
+
+_NEAREST_CTE = "WITH q AS (" + LOOKUP_CACHED_EMBEDDINGS_SQL + """),
+d AS (
+  SELECT q.item_text AS raw_item, c.entry_id,
+         round(list_sum(list_transform(generate_series(1, len(q.embedding)),
+               lambda i: (q.embedding[i]::DOUBLE - c.embedding[i]::DOUBLE) ^ 2)), 6) AS distance
+  FROM q, catalog_entries c),
+nearest AS (
+  SELECT q.item_text AS raw_item, d.entry_id, d.distance FROM q LEFT JOIN (
+    SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY raw_item ORDER BY distance, entry_id) = 1
+  ) d ON d.raw_item = q.item_text)"""
+
+NEAREST_CATALOG_ENTRY_SQL = _NEAREST_CTE + """
+SELECT raw_item, entry_id, distance FROM nearest
+"""
+
+SCORE_MATCHES_SQL = _NEAREST_CTE + """
+SELECT raw_item, entry_id, distance, 1.0 / (1.0 + distance) AS similarity,
+       coalesce(1.0 / (1.0 + distance) >= 0.9, false) AS is_known
+FROM nearest
+"""
+
+THRESHOLD_SWEEP_SQL = _NEAREST_CTE + """
+SELECT t.threshold, count(*) AS n_strings,
+       count(*) FILTER (WHERE 1.0 / (1.0 + distance) >= t.threshold) AS n_known
+FROM nearest, (VALUES (0.80), (0.85), (0.90), (0.95)) t(threshold)
+GROUP BY t.threshold
+"""
