@@ -18,14 +18,18 @@ Embedder = Callable[[list], list]
 
 
 def lookup_cached_embeddings(item_vectors: DataFrame, model: str = config.EMBEDDING_MODEL,
-                             dimension: int = config.EMBEDDING_DIMENSION) -> DataFrame:
+                             dimension: int = config.EMBEDDING_DIMENSION, only: DataFrame | None = None) -> DataFrame:
     """One valid vector per item text, or none when the latest valid rows disagree.
 
     Valid rows are of ``model`` with ``dimension`` finite elements. Among a text's valid rows the
     latest ``embedded_at`` wins; if the rows at that instant hold different vectors the text gets
     no vector. Both aggregations combine map-side, so a text stored many times stays cheap.
+    ``only`` (a frame of ``item_text``) restricts the lookup to the strings a batch needs, so a
+    micro-batch does not aggregate the whole cache.
     """
     valid = item_vectors.where((F.col("model") == model) & vectors.is_valid_vector(F.col("embedding"), dimension))
+    if only is not None:
+        valid = valid.join(only.select("item_text").distinct(), "item_text", "left_semi")
     per_instant = valid.groupBy("item_text", "embedded_at").agg(
         F.min("embedding").alias("lo"), F.max("embedding").alias("hi"))
     latest = per_instant.groupBy("item_text").agg(

@@ -73,13 +73,15 @@ def admitted_strings(undecided: DataFrame, threshold: float, max_rounds: int | N
 
 def resolve_in_arrival_order(occurrences: DataFrame, cached: DataFrame, catalog: DataFrame,
                              namer: Callable[[DataFrame], DataFrame] | DataFrame,
-                             threshold: float = config.DEFAULT_THRESHOLD) -> tuple[DataFrame, DataFrame]:
+                             threshold: float = config.DEFAULT_THRESHOLD,
+                             next_entry_id: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Resolve every occurrence against the catalog plus all misses of strictly earlier files.
 
     ``occurrences``: path, file_seq, item_pos, raw_item (files that passed the gate).
     ``cached``: item_text, embedding. ``catalog``: entry_id, processed_item_name, embedding.
     ``namer``: either a name lookup (file_path, raw_item, processed_item) or a function that adds
     ``processed_item`` and ``is_fallback`` to a frame of misses (path, item_pos, raw_item, ...).
+    ``next_entry_id``: first id for new entries (the catalog's largest id plus one by default).
 
     Returns (resolved rows, new catalog entries). Resolved rows: path, item_pos, file_seq,
     raw_item, method, entry_id (null for misses), processed_item. New entries: entry_id,
@@ -98,7 +100,9 @@ def resolve_in_arrival_order(occurrences: DataFrame, cached: DataFrame, catalog:
 
     # Misses: occurrences of admitted strings in their first file, numbered as new entries.
     misses = occ.join(admitted.select("raw_item", F.col("first_seq").alias("file_seq")), ["raw_item", "file_seq"])
-    start = catalog.agg(F.coalesce(F.max("entry_id"), F.lit(0))).first()[0] + 1
+    start = next_entry_id
+    if start is None:
+        start = catalog.agg(F.coalesce(F.max("entry_id"), F.lit(0))).first()[0] + 1
     misses = consecutive_ids(misses, ["file_seq", "item_pos"], start, "entry_id")
     if isinstance(namer, DataFrame):
         named = name_misses(misses, namer)

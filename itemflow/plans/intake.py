@@ -27,11 +27,12 @@ def run_intake_batch(spark: SparkSession, tables_dir: str, files: DataFrame, bat
     store = IntakeStore(spark, state_dir, seed_catalog=t.catalog_entries, seed_items=t.invoice_items)
     if batch_time is None:
         batch_time = newest_file_time(files)
-    result = run_batch(files, store.catalog(before=batch_id), store.items(before=batch_id),
+    offsets = store.offsets(batch_id)
+    result = run_batch(files, store.catalog(before=batch_id), None,
                        namer if namer is not None else recorded_names(t.model_replies),
-                       item_vectors=t.item_vectors, batch_time=batch_time, threshold=threshold)
+                       item_vectors=t.item_vectors, batch_time=batch_time, threshold=threshold, offsets=offsets)
     if write:
-        store.write_batch(batch_id, result.rows, result.additions, result.metrics)
+        store.write_batch(batch_id, result.rows, result.additions, result.metrics, offsets)
     return result, store
 
 

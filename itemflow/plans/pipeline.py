@@ -46,7 +46,8 @@ def prepare_batch(files: DataFrame, item_vectors: DataFrame | None = None, cache
     if cached is None and cache_from is not None:
         cached = cache_from(items)
     elif cached is None:
-        cached = cut_lineage(lookup_cached_embeddings(item_vectors))
+        needed = items.select(F.col("raw_item").alias("item_text"))
+        cached = cut_lineage(lookup_cached_embeddings(item_vectors, only=needed))
     status = cut_lineage(gating.gate_files(scanned, texts, items, cached))
     ok = status.where(F.col("status") == gating.OK).select("path").join(
         texts.select("path", "modificationTime"), "path")
@@ -95,16 +96,27 @@ class BatchResult:
     metrics: DataFrame
 
 
-def run_batch(files: DataFrame, catalog: DataFrame, items_before: DataFrame, namer,
+def run_batch(files: DataFrame, catalog: DataFrame, items_before: DataFrame | None, namer,
               item_vectors: DataFrame | None = None, cached: DataFrame | None = None,
               batch_time: datetime | None = None, threshold: float = config.DEFAULT_THRESHOLD,
-              pdf_reader=None, image_reader=None, items_from=None, cache_from=None) -> BatchResult:
-    """The whole intake over one bounded set of files against the state left by earlier batches."""
+              pdf_reader=None, image_reader=None, items_from=None, cache_from=None,
+              offsets: dict | None = None) -> BatchResult:
+    """The whole intake over one bounded set of files against the state left by earlier batches.
+
+    ``offsets`` (next_id, next_entry_id, catalog_size) avoids scanning the item table and catalog
+    for their maxima; without it they are computed from ``items_before`` and ``catalog``.
+    """
     prepared = prepare_batch(files, item_vectors, cached, pdf_reader, image_reader, items_from, cache_from)
-    resolved, additions = resolve_in_arrival_order(prepared.occurrences, prepared.cached, catalog, namer, threshold)
+    if offsets is None:
+        start_id = items_before.agg(F.coalesce(F.max("ID"), F.lit(0))).first()[0] + 1
+        next_entry = catalog.agg(F.coalesce(F.max("entry_id"), F.lit(0))).first()[0] + 1
+        size_before = catalog.count()
+    else:
+        start_id, next_entry, size_before = offsets["next_id"], offsets["next_entry_id"], offsets["catalog_size"]
+    resolved, additions = resolve_in_arrival_order(prepared.occurrences, prepared.cached, catalog, namer, threshold,
+                                                   next_entry_id=next_entry)
     resolved = cut_lineage(resolved)
-    start_id = items_before.agg(F.coalesce(F.max("ID"), F.lit(0))).first()[0] + 1
     rows = item_rows(resolved, start_id, batch_time)
-    catalog_size = catalog.count() + additions.count()
+    catalog_size = size_before + additions.count()
     metrics = batch_metrics(prepared, resolved, additions, catalog_size)
     return BatchResult(prepared, resolved, additions, rows, metrics)

@@ -19,7 +19,9 @@ from itemflow import schemas
 CATALOG = "catalog"
 ITEMS = "invoice_items"
 METRICS = "metrics"
+MARKS = "marks"
 
+_MARKS_SCHEMA = "max_id long, max_entry_id long, n_entries long"
 _SCHEMAS = {CATALOG: schemas.CATALOG, ITEMS: schemas.INVOICE_ITEMS, METRICS: schemas.METRICS}
 
 
@@ -59,6 +61,7 @@ class IntakeStore:
         self.state_dir = state_dir
         self.seed_catalog = seed_catalog
         self.seed_items = seed_items
+        self._seed_marks = None
 
     def path(self, table: str, batch_id: int | None = None) -> str:
         base = os.path.join(self.state_dir, table)
@@ -107,9 +110,45 @@ class IntakeStore:
         typed.write.mode("overwrite").parquet(self.path(table, batch_id))
         return int(obs.get.get("n", 0))
 
-    def write_batch(self, batch_id: int, rows: DataFrame, additions: DataFrame, metrics: DataFrame) -> dict:
-        """Write one batch: catalog additions, then item rows, then metrics (the completion mark)."""
+    def _seed_offsets(self) -> tuple[int, int, int]:
+        """Largest ID, largest entry id and size of the seed tables, read once per store."""
+        if self._seed_marks is None:
+            max_id = 0
+            if self.seed_items is not None:
+                max_id = self.seed_items.agg(F.max("ID")).first()[0] or 0
+            max_entry, n_entries = 0, 0
+            if self.seed_catalog is not None:
+                row = self.seed_catalog.agg(F.max("entry_id"), F.count(F.lit(1))).first()
+                max_entry, n_entries = row[0] or 0, row[1]
+            self._seed_marks = (int(max_id), int(max_entry), int(n_entries))
+        return self._seed_marks
+
+    def offsets(self, before: int) -> dict:
+        """Next item ID, next entry id and catalog size for batch ``before``.
+
+        Each finished batch leaves a one-row mark, so a micro-batch reads those marks instead of
+        scanning the whole item table and catalog for their maxima.
+        """
+        max_id, max_entry, n_entries = self._seed_offsets()
+        base = self.path(MARKS)
+        if _exists(self.spark, base):
+            marks = self.spark.read.option("basePath", base).parquet(base).where(F.col("batch_id") < before)
+            row = marks.agg(F.max("max_id"), F.max("max_entry_id"), F.sum("n_entries")).first()
+            max_id = max(max_id, row[0] or 0)
+            max_entry = max(max_entry, row[1] or 0)
+            n_entries += int(row[2] or 0)
+        return {"next_id": max_id + 1, "next_entry_id": max_entry + 1, "catalog_size": n_entries}
+
+    def write_batch(self, batch_id: int, rows: DataFrame, additions: DataFrame, metrics: DataFrame,
+                    offsets: dict | None = None) -> dict:
+        """Write one batch: catalog additions, item rows, metrics, then the batch's mark."""
         written = {CATALOG: self._write(CATALOG, batch_id, additions)}
         written[ITEMS] = self._write(ITEMS, batch_id, rows)
         written[METRICS] = self._write(METRICS, batch_id, metrics)
+        if offsets is None:
+            offsets = self.offsets(batch_id)
+        mark = (offsets["next_id"] + written[ITEMS] - 1, offsets["next_entry_id"] + written[CATALOG] - 1,
+                written[CATALOG])
+        self.spark.createDataFrame([mark], _MARKS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            self.path(MARKS, batch_id))
         return written

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from itemflow import config, schemas
-from itemflow.operators.embeddings import lookup_cached_embeddings
 from itemflow.plans.pipeline import run_batch
 from itemflow.sources.store import IntakeStore, _exists
 
@@ -61,14 +60,14 @@ class InvoiceStream:
             return
         started = datetime.now()
         store = self.store
-        result = run_batch(files, store.catalog(before=batch_id), store.items(before=batch_id), self.namer,
-                           cached=lookup_cached_embeddings(self.item_vectors), batch_time=started,
-                           threshold=self.threshold, pdf_reader=self.pdf_reader, image_reader=self.image_reader)
-        store._write("catalog", batch_id, result.additions)
+        offsets = store.offsets(batch_id)
+        result = run_batch(files, store.catalog(before=batch_id), None, self.namer,
+                           item_vectors=self.item_vectors, batch_time=started, threshold=self.threshold,
+                           pdf_reader=self.pdf_reader, image_reader=self.image_reader, offsets=offsets)
         if self.fail_after_catalog_write:
+            store._write("catalog", batch_id, result.additions)
             raise RuntimeError("stopped after the catalog write")
-        store._write("invoice_items", batch_id, result.rows)
-        store._write("metrics", batch_id, result.metrics)
+        store.write_batch(batch_id, result.rows, result.additions, result.metrics, offsets)
 
     def start(self, trigger_seconds: float | None = None) -> StreamingQuery:
         """Start the stream; without ``trigger_seconds`` it drains what is there and stops."""
