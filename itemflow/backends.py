@@ -1,6 +1,6 @@
 """Backends for the document and model jobs, each built once per task by a picklable factory.
 
-Contracts:
+Interfaces:
 
 * PDF reader: ``bytes -> list[str | None]`` (text per page); raise when the file is unreadable.
 * Image reader: ``bytes -> str``.

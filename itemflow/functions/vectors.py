@@ -1,4 +1,4 @@
-"""Vector expressions: validity, norms and the reference distance and score."""
+"""Vector expressions: validity, norms, and the distance and score used for matching."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def squared_distance(a: Column, b: Column) -> Column:
 
 
 def similarity(distance: Column) -> Column:
-    """The reference score ``1 / (1 + d)`` of a squared distance; it is not cosine."""
+    """The match score ``1 / (1 + d)`` of a squared distance; it is not cosine."""
     return F.lit(1.0) / (F.lit(1.0) + distance)
 
 
