@@ -29,8 +29,11 @@ from itemflow.config import DISTANCE_DECIMALS
 from itemflow.session import ship_package
 
 BROADCAST_LIMIT_BYTES = 128 << 20
-QUERY_BLOCK_ROWS = 20_000
-CANDIDATE_BLOCK_ROWS = 8_192
+# Block sizes of the blocked form. Each row is sent once per block of the other side, so larger
+# blocks mean less shuffle; the kernel walks a block pair in chunks of _CHUNK_CELLS distances, so a
+# task's memory stays near (block rows x dimension) doubles per side.
+QUERY_BLOCK_ROWS = 65_536
+CANDIDATE_BLOCK_ROWS = 32_768
 _CHUNK_CELLS = 4_000_000
 # Width of the band above the bounded minimum in which exact distances are recomputed.
 _BAND = 2.0 * 10 ** (-DISTANCE_DECIMALS)

@@ -41,8 +41,11 @@ def prepare_batch(files: DataFrame, item_vectors: DataFrame | None = None, cache
     scanned = documents.scan_invoice_files(files)
     monitored = documents.filter_monitored_files(scanned)
     texts = cut_lineage(documents.extract_text(monitored, pdf_reader, image_reader))
-    items = items_from(texts) if items_from is not None else documents.extract_items(texts)
-    items = cut_lineage(items)
+    if items_from is not None:
+        # A model's answer is materialized once, so every later step sees the same items.
+        items = cut_lineage(items_from(texts))
+    else:
+        items = documents.extract_items(texts)
     if cached is None and cache_from is not None:
         cached = cache_from(items)
     elif cached is None:
