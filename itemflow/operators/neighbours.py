@@ -100,11 +100,16 @@ def pairs_kernel(a: np.ndarray, b: np.ndarray, max_distance: float, upper_only:
     return np.concatenate(out_i), np.concatenate(out_j), np.concatenate(out_d)
 
 
-def _check_dimensions(*frames: DataFrame, column: str = "embedding") -> int | None:
-    sizes: set[int] = set()
-    for df in frames:
-        rows = df.select(F.size(column).alias("n")).where(F.col(column).isNotNull()).distinct().limit(3).collect()
-        sizes.update(r["n"] for r in rows)
+def _profile(df: DataFrame, column: str = "embedding") -> tuple[int, set]:
+    """Row count and the set of vector lengths of one side, in a single aggregation."""
+    length = F.when(F.col(column).isNotNull(), F.size(column))
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(length).alias("lo"), F.max(length).alias("hi")).first()
+    lengths = {v for v in (row["lo"], row["hi"]) if v is not None}
+    return row["n"], lengths
+
+
+def _common_dimension(*lengths: set) -> int | None:
+    sizes = set().union(*lengths)
     if len(sizes) > 1:
         raise DimensionMismatch(f"vectors of different lengths: {sorted(sizes)}")
     return next(iter(sizes)) if sizes else None
@@ -121,12 +126,14 @@ def nearest_entry(queries: DataFrame, catalog: DataFrame, key_cols: list[str],
     """
     spark = queries.sparkSession
     queries = queries.select(*key_cols, "embedding").where(F.col("embedding").isNotNull())
-    catalog = catalog.select(F.col("entry_id").cast("long"), "embedding")
-    dim = _check_dimensions(queries, catalog)
+    # An entry without a vector cannot be anyone's nearest entry.
+    catalog = catalog.select(F.col("entry_id").cast("long"), "embedding").where(F.col("embedding").isNotNull())
+    n_q, q_lengths = _profile(queries)
+    n_cat, c_lengths = _profile(catalog)
+    dim = _common_dimension(q_lengths, c_lengths)
     key_fields = [queries.schema[c] for c in key_cols]
     out_schema = T.StructType(key_fields + [T.StructField("entry_id", T.LongType()),
                                             T.StructField("distance", T.DoubleType())])
-    n_cat = catalog.count()
     if n_cat == 0:
         return queries.select(*key_cols, F.lit(None).cast("long").alias("entry_id"),
                               F.lit(None).cast("double").alias("distance"))
@@ -148,7 +155,6 @@ def nearest_entry(queries: DataFrame, catalog: DataFrame, key_cols: list[str],
 
         return queries.mapInPandas(scan, out_schema)
 
-    n_q = queries.count()
     qblocks = max(1, math.ceil(n_q / query_block_rows))
     cblocks = max(1, math.ceil(n_cat / candidate_block_rows))
     left = (queries.withColumn("qb", F.pmod(F.xxhash64(*key_cols), F.lit(qblocks)))
@@ -187,13 +193,14 @@ def pairs_within(left: DataFrame, right: DataFrame | None, key: str, max_distanc
     self_join = right is None
     a = left.select(key, "embedding").where(F.col("embedding").isNotNull())
     b = a if self_join else right.select(key, "embedding").where(F.col("embedding").isNotNull())
-    dim = _check_dimensions(a) if self_join else _check_dimensions(a, b)
+    n_a, a_lengths = _profile(a)
+    n_b, b_lengths = (n_a, a_lengths) if self_join else _profile(b)
+    dim = _common_dimension(a_lengths, b_lengths)
     key_type = a.schema[key].dataType
     out_schema = T.StructType([T.StructField("key_a", key_type), T.StructField("key_b", key_type),
                                T.StructField("distance", T.DoubleType())])
     ship_package(spark)
-    n_b = b.count()
-    if n_b == 0:
+    if n_b == 0 or n_a == 0:
         return spark.createDataFrame([], out_schema)
     if n_b * (dim or 1) * 12 <= broadcast_limit_bytes:
         rows = b.collect()
@@ -213,7 +220,6 @@ def pairs_within(left: DataFrame, right: DataFrame | None, key: str, max_distanc
 
         return a.mapInPandas(scan, out_schema)
 
-    n_a = a.count() if not self_join else n_b
     blocks = max(1, math.ceil(max(n_a, n_b) / block_rows))
     if self_join:
         lhs = (a.withColumn("bi", F.pmod(F.xxhash64(key), F.lit(blocks)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and return a frame that reads it."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    One job computes and writes the rows (an RDD checkpoint would compute them twice), the result
+    survives the loss of any executor, and later reads get column pruning and filter pushdown.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "itemflow-tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def ship_package(spark: SparkSession) -> None:
