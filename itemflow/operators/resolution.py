@@ -52,7 +52,7 @@ def admitted_strings(undecided: DataFrame, threshold: float, max_rounds: int | N
         F.when(F.col("seq_a") < F.col("seq_b"), F.col("key_a")).otherwise(F.col("key_b")).alias("src"),
         F.when(F.col("seq_a") < F.col("seq_b"), F.col("key_b")).otherwise(F.col("key_a")).alias("dst")))
     pending = cut_lineage(seq)
-    admitted = None
+    admitted_rounds = []
     rounds = 0
     while not pending.isEmpty():
         rounds += 1
@@ -60,14 +60,16 @@ def admitted_strings(undecided: DataFrame, threshold: float, max_rounds: int | N
             raise RuntimeError("arrival-order resolution did not converge")
         blocked = edges.join(pending.select(F.col("raw_item").alias("src")), "src", "left_semi").select(
             F.col("dst").alias("raw_item"))
-        fresh = cut_lineage(pending.join(blocked, "raw_item", "left_anti"))
+        fresh = pending.join(blocked, "raw_item", "left_anti")
         rejected = edges.join(fresh.select(F.col("raw_item").alias("src")), "src", "left_semi").select(
             F.col("dst").alias("raw_item"))
+        # Each round reads only the previous round's materialized pending set, so lineage stays short.
+        admitted_rounds.append(fresh)
         pending = cut_lineage(pending.join(fresh.select("raw_item"), "raw_item", "left_anti")
                               .join(rejected, "raw_item", "left_anti"))
-        admitted = fresh if admitted is None else cut_lineage(admitted.unionByName(fresh))
-    if admitted is None:
-        admitted = _empty_like(seq)
+    admitted = _empty_like(seq)
+    for fresh in admitted_rounds:
+        admitted = admitted.unionByName(fresh)
     return admitted.join(undecided.select("raw_item", "embedding"), "raw_item")
 
 

@@ -40,7 +40,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "itemflow-tables", uuid.uuid4().hex)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known, so reading back needs no footer scan.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ship_package(spark: SparkSession) -> None:
