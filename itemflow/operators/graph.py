@@ -32,18 +32,31 @@ def _small_star(d: DataFrame) -> DataFrame:
     return _both_ways(spokes.unionByName(hub))
 
 
+def _labels(d: DataFrame) -> DataFrame:
+    """Each node's label: the smallest of itself and its neighbours."""
+    return d.groupBy("u").agg(F.min("v").alias("mv")).select(F.col("u").alias("id"), F.least("u", "mv").alias("m"))
+
+
+def _settled(d: DataFrame, labels: DataFrame) -> bool:
+    """True when every edge joins two nodes with the same label.
+
+    Labels are then constant on each component, and the component's smallest node labels itself,
+    so every label is its component's smallest node: the result is exact, not a heuristic stop.
+    """
+    lu = labels.select(F.col("id").alias("u"), F.col("m").alias("mu"))
+    lv = labels.select(F.col("id").alias("v"), F.col("m").alias("mv"))
+    return d.join(lu, "u").join(lv, "v").where(F.col("mu") != F.col("mv")).isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``nodes(id)``, ``edges(src, dst)`` -> ``(id, component)`` with the smallest id of each component."""
     d = cut_lineage(_both_ways(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))))
     for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(cut_lineage(_large_star(d))))
-        changed = not (nxt.exceptAll(d).isEmpty() and d.exceptAll(nxt).isEmpty())
-        d = nxt
-        if not changed:
+        labels = _labels(d)
+        if _settled(d, labels):
             break
+        d = cut_lineage(_small_star(cut_lineage(_large_star(d))))
     else:
         raise RuntimeError("connected components did not converge")
-    labels = d.groupBy("u").agg(F.min("v").alias("mv")).select(
-        F.col("u").alias("id"), F.least("u", "mv").alias("component"))
     return nodes.select("id").join(labels, "id", "left").select(
-        "id", F.coalesce("component", "id").alias("component"))
+        "id", F.coalesce("m", "id").alias("component"))
