@@ -76,3 +76,18 @@ def test_pairs_within_equals_brute_force(spark, form):
                     want[(f"s{i:03d}", f"s{j:03d}")] = d
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_expression_form_agrees_with_kernel(spark):
+    from pyspark.sql import functions as F
+
+    from itemflow.functions.vectors import squared_distance
+
+    rng = np.random.default_rng(6)
+    _, _, qdf, cdf = frames(spark, rng, nq=25, nc=15)
+    pairs = qdf.crossJoin(cdf.withColumnRenamed("embedding", "c"))
+    yard = pairs.groupBy("raw_item").agg(
+        F.min(F.struct(squared_distance(F.col("embedding"), F.col("c")).alias("d"), "entry_id")).alias("b"))
+    want = {r.raw_item: (r.b.entry_id, r.b.d) for r in yard.collect()}
+    got = {r.raw_item: (r.entry_id, r.distance) for r in nearest_entry(qdf, cdf, ["raw_item"]).collect()}
+    assert got == want
