@@ -7,9 +7,7 @@ each matched against the catalog as it stood before the file, misses appended af
 from __future__ import annotations
 
 import json
-import math
 import os
-import unicodedata
 
 import numpy as np
 import pandas as pd

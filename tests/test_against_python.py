@@ -1,7 +1,6 @@
 """Document, reply and cache jobs against straightforward Python versions of their rules."""
 
 import collections
-import json
 
 import numpy as np
 import pytest
