@@ -37,7 +37,7 @@ def start_update_stream(agg: DataFrame, state_dir: str) -> StreamingQuery:
 
 def model_error_stream(spark: SparkSession, replies_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running hourly call and error counts per kind over a stream of model calls (late rows count)."""
-    reader = spark.readStream.schema(schemas.MODEL_REPLIES)
+    reader = spark.readStream.schema(schemas.MODEL_REPLIES).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     calls = reader.parquet(replies_dir)
@@ -54,7 +54,7 @@ def model_error_rate(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def item_count_stream(spark: SparkSession, items_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running rows per (standard name, method, file) over a stream of item rows."""
-    reader = spark.readStream.schema(schemas.INVOICE_ITEMS)
+    reader = spark.readStream.schema(schemas.INVOICE_ITEMS).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(items_dir)
