@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from itemflow import config
 from itemflow.functions import vectors
+from itemflow.operators.catalog_checks import catalog_faults
 from itemflow.operators.embeddings import lookup_cached_embeddings
 from itemflow.operators.neighbours import pairs_within
 from itemflow.operators.numbering import consecutive_ids
@@ -58,22 +59,7 @@ def catalog_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_catalog_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fault of the stored catalog with its reason; a clean catalog gives no rows."""
-    c = Tables(spark, tables_dir).catalog_entries.withColumn("n", F.size("embedding"))
-    top = (c.where(F.col("embedding").isNotNull()).groupBy("n").count()
-           .agg(F.max(F.struct("count", "n")).alias("m")).first()["m"])
-    common = top["n"] if top is not None else None
-    ids = c.groupBy("entry_id").agg(F.count("*").alias("times"))
-    x = c.withColumn("common", F.lit(common).cast("int"))
-    x = x.join(ids, "entry_id")
-    reasons = F.array(
-        F.when(F.col("embedding").isNull(), F.lit("null_embedding")),
-        F.when(F.col("embedding").isNotNull() & (F.col("n") != F.col("common")), F.lit("bad_dimension")),
-        F.when(F.col("embedding").isNotNull() & ~vectors.finite_elements(F.col("embedding")), F.lit("non_finite")),
-        F.when(F.col("embedding").isNotNull() & vectors.finite_elements(F.col("embedding"))
-               & (F.abs(vectors.norm(F.col("embedding")) - 1.0) > 0.001), F.lit("not_unit")),
-        F.when(F.col("times") >= 2, F.lit("duplicate_id")),
-        F.when(F.col("raw_item_name").isNull() | F.col("processed_item_name").isNull(), F.lit("null_name")))
-    return x.select("entry_id", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason")).distinct()
+    return catalog_faults(Tables(spark, tables_dir).catalog_entries)
 
 
 def compact_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from itemflow import schemas
+from itemflow.operators.catalog_checks import require_clean
 
 CATALOG = "catalog"
 ITEMS = "invoice_items"
@@ -111,8 +112,13 @@ class IntakeStore:
         return int(obs.get.get("n", 0))
 
     def _seed_offsets(self) -> tuple[int, int, int]:
-        """Largest ID, largest entry id and size of the seed tables, read once per store."""
+        """Largest ID, largest entry id and size of the seed tables, read once per store.
+
+        The stored catalog is validated at the same time: a catalog with faults is refused.
+        """
         if self._seed_marks is None:
+            if self.seed_catalog is not None:
+                require_clean(self.seed_catalog)
             max_id = 0
             if self.seed_items is not None:
                 max_id = self.seed_items.agg(F.max("ID")).first()[0] or 0

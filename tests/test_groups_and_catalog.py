@@ -56,3 +56,15 @@ def test_load_catalog_refuses_mixed_dimensions(spark, scratch_dir):
                           "embedding array<float>").write.parquet(path)
     with pytest.raises(ValueError):
         load_catalog(spark, path)
+
+
+def test_intake_refuses_a_faulty_catalog(spark, scratch_dir):
+    from itemflow.operators.catalog_checks import CatalogFaults
+    from itemflow.sources.store import IntakeStore
+
+    bad = spark.createDataFrame([(1, "a", "A", [1.0, 0.0]), (1, "b", "B", [0.0, 2.0])],
+                                "entry_id long, raw_item_name string, processed_item_name string, "
+                                "embedding array<float>")
+    store = IntakeStore(spark, os.path.join(scratch_dir, "state"), seed_catalog=bad)
+    with pytest.raises(CatalogFaults):
+        store.offsets(0)
