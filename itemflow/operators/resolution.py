@@ -80,7 +80,8 @@ def resolve_in_arrival_order(occurrences: DataFrame, cached: DataFrame, catalog:
     """Resolve every occurrence against the catalog plus all misses of strictly earlier files.
 
     ``occurrences``: path, file_seq, item_pos, raw_item (files that passed the gate).
-    ``cached``: item_text, embedding. ``catalog``: entry_id, processed_item_name, embedding.
+    ``cached``: item_text, embedding; every occurrence's string needs a vector here (the gate drops
+    files that lack one), and occurrences without one are left out. ``catalog``: entry_id, processed_item_name, embedding.
     ``namer``: either a name lookup (file_path, raw_item, processed_item) or a function that adds
     ``processed_item`` and ``is_fallback`` to a frame of misses (path, item_pos, raw_item, ...).
     ``next_entry_id``: first id for new entries (the catalog's largest id plus one by default).
