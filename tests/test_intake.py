@@ -127,3 +127,19 @@ def test_stream_with_restart_equals_backfill(spark, scratch_dir):
     assert stream.store.catalog().count() == 5
     statuses = {os.path.basename(r.file_path): r.status for r in stream.store.metrics().collect()}
     assert statuses["notes.txt"] == "not_monitored" and ".hidden.pdf" not in statuses
+
+
+def test_result_does_not_depend_on_partitioning(spark, scratch_dir):
+    d = data_dir("sf0.001")
+    when = dt.datetime(2027, 1, 1, 12, 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        _, a = intake.backfill(spark, d, os.path.join(scratch_dir, "a"), batch_time=when)
+        rows_a = rows_of(spark.read.parquet(a.path("invoice_items", 0)))
+        spark.conf.set("spark.sql.shuffle.partitions", "29")
+        _, b = intake.backfill(spark, d, os.path.join(scratch_dir, "b"), batch_time=when)
+        rows_b = rows_of(spark.read.parquet(b.path("invoice_items", 0)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert rows_a == rows_b
