@@ -35,6 +35,8 @@ BROADCAST_LIMIT_BYTES = 128 << 20
 QUERY_BLOCK_ROWS = 65_536
 CANDIDATE_BLOCK_ROWS = 32_768
 _CHUNK_CELLS = 4_000_000
+# Most bands the pivot-distance prune of the blocked self-join uses.
+MAX_BANDS = 4_096
 # Width of the band above the bounded minimum in which exact distances are recomputed.
 _BAND = 2.0 * 10 ** (-DISTANCE_DECIMALS)
 
@@ -220,13 +222,10 @@ def pairs_within(left: DataFrame, right: DataFrame | None, key: str, max_distanc
 
         return a.mapInPandas(scan, out_schema)
 
-    blocks = max(1, math.ceil(max(n_a, n_b) / block_rows))
     if self_join:
-        lhs = (a.withColumn("bi", F.pmod(F.xxhash64(key), F.lit(blocks)))
-               .withColumn("bj", F.explode(F.sequence(F.col("bi"), F.lit(blocks - 1)))))
-        rhs = (a.withColumn("bj", F.pmod(F.xxhash64(key), F.lit(blocks)))
-               .withColumn("bi", F.explode(F.sequence(F.lit(0), F.col("bj")))))
+        lhs, rhs = _banded_self_blocks(a, key, max_distance, block_rows)
     else:
+        blocks = max(1, math.ceil(max(n_a, n_b) / block_rows))
         lhs = (a.withColumn("bi", F.pmod(F.xxhash64(key), F.lit(blocks)))
                .withColumn("bj", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
         rhs = (b.withColumn("bj", F.pmod(F.xxhash64(key), F.lit(blocks)))
@@ -238,7 +237,7 @@ def pairs_within(left: DataFrame, right: DataFrame | None, key: str, max_distanc
         ii, jj, d = pairs_kernel(_matrix(lp["embedding"].tolist()), _matrix(rp["embedding"].tolist()), max_distance)
         out = pd.DataFrame({"key_a": ka[ii], "key_b": kb[jj], "distance": d})
         if self_join:
-            if group[0] == group[1]:
+            if group[0] == group[1]:  # the same block meets itself
                 # Within one block every pair is seen in both directions: keep one.
                 out = out[out["key_a"] < out["key_b"]]
             else:
@@ -248,3 +247,45 @@ def pairs_within(left: DataFrame, right: DataFrame | None, key: str, max_distanc
         return out
 
     return lhs.groupBy("bi", "bj").cogroup(rhs.groupBy("bi", "bj")).applyInPandas(block, out_schema)
+
+
+def _banded_self_blocks(a: DataFrame, key: str, max_distance: float, block_rows: int):
+    """Block pairs for a self-join that skip pairs the triangle inequality rules out.
+
+    Every vector gets its Euclidean distance ``e`` to one pivot vector. Two vectors within radius
+    ``r`` differ in ``e`` by at most ``r``, so with bands of width at least ``r`` a pair lies in the
+    same band or in adjacent bands. Each band is split into hash sub-blocks of about ``block_rows``
+    rows; only sub-blocks of the same or adjacent bands meet. Block ids are encoded as
+    ``band * stride + sub`` so the cogroup keys stay two integers.
+    """
+    pivot = a.orderBy(key).select("embedding").first()["embedding"]
+    width = math.sqrt(max_distance + 10 ** (-DISTANCE_DECIMALS)) + 1e-9
+    p = F.array(*[F.lit(float(x)) for x in pivot])
+    diffs = F.zip_with(F.col("embedding"), p, lambda x, y: (x.cast("double") - y) * (x.cast("double") - y))
+    e = F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x))
+    # Wider bands keep their count bounded for widely spread vectors; adjacency still holds.
+    lo, hi = a.select(e.alias("e")).agg(F.min("e"), F.max("e")).first()
+    width = max(width, (hi - lo) / MAX_BANDS)
+    banded = a.withColumn("band", F.floor((e - F.lit(lo)) / F.lit(width)).cast("long"))
+    counts = {r["band"]: r["n"] for r in banded.groupBy("band").agg(F.count("*").alias("n")).collect()}
+    subs = {b: max(1, math.ceil(n / block_rows)) for b, n in counts.items()}
+    stride = max(subs.values())
+    sub_map = F.create_map(*[F.lit(x) for b, n in subs.items() for x in (b, n)])
+    banded = banded.withColumn("sub", F.pmod(F.xxhash64(key), F.element_at(sub_map, F.col("band"))))
+
+    def ids(band, lo, hi):
+        """Block ids band*stride + (lo..hi), empty when the band has no rows."""
+        return F.when(hi >= lo, F.transform(F.sequence(lo, hi), lambda j: band * stride + j)).otherwise(
+            F.array().cast("array<long>"))
+
+    band, sub = F.col("band"), F.col("sub")
+    next_subs = F.coalesce(F.element_at(sub_map, band + 1), F.lit(0))
+    prev_subs = F.coalesce(F.element_at(sub_map, band - 1), F.lit(0))
+    own = band * stride + sub
+    # Left copies: this block against same-band blocks at or after it, and every block of the next band.
+    lhs = banded.withColumn("bi", own).withColumn("bj", F.explode(F.concat(
+        ids(band, sub, F.element_at(sub_map, band) - 1), ids(band + 1, F.lit(0), next_subs - 1))))
+    # Right copies: this block against same-band blocks at or before it, and every block of the previous band.
+    rhs = banded.withColumn("bj", own).withColumn("bi", F.explode(F.concat(
+        ids(band, F.lit(0), sub), ids(band - 1, F.lit(0), prev_subs - 1))))
+    return lhs.drop("band", "sub"), rhs.drop("band", "sub")

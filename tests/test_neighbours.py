@@ -91,3 +91,16 @@ def test_expression_form_agrees_with_kernel(spark):
     want = {r.raw_item: (r.b.entry_id, r.b.d) for r in yard.collect()}
     got = {r.raw_item: (r.entry_id, r.distance) for r in nearest_entry(qdf, cdf, ["raw_item"]).collect()}
     assert got == want
+
+
+def test_banded_blocked_self_join_on_cached_vectors(spark):
+    from conftest import data_dir
+    from itemflow.functions.vectors import max_distance
+    from itemflow.plans import vectors as vector_jobs
+
+    q = vector_jobs.lookup_cached_embeddings(spark, data_dir("sf0.01")).withColumnRenamed("item_text", "raw_item")
+    limit = max_distance(0.9)
+    broadcast = {(r.key_a, r.key_b): r.distance for r in pairs_within(q, None, "raw_item", limit).collect()}
+    blocked = {(r.key_a, r.key_b): r.distance for r in
+               pairs_within(q, None, "raw_item", limit, broadcast_limit_bytes=0, block_rows=97).collect()}
+    assert blocked == broadcast and len(broadcast) > 0
