@@ -115,13 +115,13 @@ class RunLengthIndex:
         ends = (bytes(0xF8 | i >> 3 * d & 7 for d in range(_END_DIGITS)) for i in range(len(texts)))
         self.text = np.frombuffer(b"".join(t + end for t, end in zip(texts, ends, strict=True)), np.uint8)
         order = suffix_order(self.text)
-        before = self.text[order - 1]
+        # Nothing is before the first suffix, so it continues no match and ends any run.
+        before = np.where(order == 0, np.uint8(0), self.text[order - 1] + np.int16(1))
         border = np.flatnonzero(before[1:] != before[:-1]) + 1
         self.letters, self.lengths = before[np.append(0, border)], np.diff(np.concatenate([[0], border, [len(order)]]))
         # Where a run ends, the suffixes on both sides are kept, with what they have in common.
         self.heads, self.tails = order[border], order[border - 1]
         self.shared = common_prefix(self.text, self.heads, self.tails)
-        self.top = order[0]
 
     def matching_statistics(self) -> np.ndarray:
         """Length of the longest match of each suffix with another one.
