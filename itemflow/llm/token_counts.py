@@ -50,8 +50,9 @@ class PieceCounter:
         self.unknown = min(self.pieces.values(), default=0.0) - _UNKNOWN_PENALTY
         lengths: dict[str, set[int]] = {}
         for piece in self.pieces:
-            lengths.setdefault(piece[-1], set()).add(len(piece))
-        self.lengths = {last: sorted(found) for last, found in lengths.items()}
+            lengths.setdefault(piece[-2:], set()).add(len(piece))
+        #: Lengths of the pieces that end in one or two given letters.
+        self.lengths = {end: sorted(found) for end, found in lengths.items()}
 
     def count(self, words: Iterable[str]) -> dict[str, int]:
         """Number of pieces of each word; a character without a piece counts as its UTF-8 bytes."""
@@ -61,9 +62,13 @@ class PieceCounter:
             shared = len(commonprefix((previous, word)))
             del score[shared + 1:], tokens[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                last = word[end - 1]
-                best, n = score[end - 1] + self.unknown, tokens[end - 1] + len(last.encode("utf-8", "replace"))
-                for length in self.lengths.get(last, ()):
+                own = self.pieces.get(word[end - 1])
+                if own is None:
+                    best = score[end - 1] + self.unknown
+                    n = tokens[end - 1] + len(word[end - 1].encode("utf-8", "replace"))
+                else:
+                    best, n = score[end - 1] + own, tokens[end - 1] + 1
+                for length in self.lengths.get(word[end - 2:end], ()) if end > 1 else ():
                     if length > end:
                         break
                     own = self.pieces.get(word[end - length:end])
