@@ -24,5 +24,5 @@ TEXT_PDF = "pdf_text"
 TEXT_OCR = "ocr"
 TEXT_FAILED = "failed"
 
-# File age limit of the streaming source.
-DEFAULT_MAX_FILE_AGE = "30d"
+# File age limit of a stream that takes late files of any age.
+NO_FILE_AGE_LIMIT = "36500d"

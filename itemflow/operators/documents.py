@@ -33,10 +33,16 @@ def scan_invoice_files(files: DataFrame) -> DataFrame:
         "path", "modificationTime", "length", "content")
 
 
+def ingestion_time(batch_time: datetime | None):
+    """The batch's clock reading as it stands, whatever the time zones of process and session."""
+    if batch_time is None:
+        return F.localtimestamp()
+    return F.lit(batch_time.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def identify_files(files: DataFrame, batch_time: datetime | None = None) -> DataFrame:
     """Local path, base name and one ingestion time (naive clock) per file of the batch."""
-    ingestion = (F.lit(batch_time).cast("timestamp_ntz") if batch_time is not None
-                 else F.localtimestamp())
+    ingestion = ingestion_time(batch_time)
     file_path = paths.local_path(F.col("path"))
     return files.select("path", file_path.alias("file_path"),
                         paths.base_name(file_path).alias("file_name"),

@@ -48,15 +48,13 @@ def _settled(d: DataFrame, labels: DataFrame) -> bool:
     return d.join(lu, "u").join(lv, "v").where(F.col("mu") != F.col("mv")).isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(id)``, ``edges(src, dst)`` -> ``(id, component)`` with the smallest id of each component."""
     d = cut_lineage(_both_ways(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))))
-    for _ in range(max_rounds):
+    while True:
         labels = _labels(d)
         if _settled(d, labels):
             break
         d = cut_lineage(_small_star(cut_lineage(_large_star(d))))
-    else:
-        raise RuntimeError("connected components did not converge")
     return nodes.select("id").join(labels, "id", "left").select(
         "id", F.coalesce("m", "id").alias("component"))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from itemflow.config import DISTANCE_DECIMALS
+from itemflow.functions import vectors
 from itemflow.session import ship_package
 
 BROADCAST_LIMIT_BYTES = 128 << 20
@@ -41,6 +42,10 @@ MAX_BANDS = 4_096
 _BAND = 2.0 * 10 ** (-DISTANCE_DECIMALS)
 
 
+class NonFiniteVector(ValueError):
+    """Raised when a catalog holds a vector that has no distance to anything."""
+
+
 class DimensionMismatch(ValueError):
     """Raised when query and candidate vectors differ in length."""
 
@@ -130,6 +135,8 @@ def nearest_entry(queries: DataFrame, catalog: DataFrame, key_cols: list[str],
     queries = queries.select(*key_cols, "embedding").where(F.col("embedding").isNotNull())
     # An entry without a vector cannot be anyone's nearest entry.
     catalog = catalog.select(F.col("entry_id").cast("long"), "embedding").where(F.col("embedding").isNotNull())
+    if not catalog.where(~vectors.finite_elements(F.col("embedding"))).isEmpty():
+        raise NonFiniteVector("catalog entries have vectors that are not finite; run check_catalog_consistency")
     n_q, q_lengths = _profile(queries)
     n_cat, c_lengths = _profile(catalog)
     dim = _common_dimension(q_lengths, c_lengths)

@@ -63,11 +63,9 @@ def fresh_state_dir(spark: SparkSession, state_dir: str | None, label: str) -> s
 
 def utc_date(spark: SparkSession, instant):
     """Calendar date of a timestamp instant in UTC, whatever the session time zone."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    return F.to_date(F.to_utc_timestamp(instant, zone))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
-def utc_hour(spark: SparkSession, instant):
-    """Start of the UTC hour of an instant, as an instant."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    return F.from_utc_timestamp(F.date_trunc("hour", F.to_utc_timestamp(instant, zone)), zone)
+def utc_hour(instant):
+    """Start of the UTC hour of an instant, as an instant; no clock change moves it."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3600) * 3600)

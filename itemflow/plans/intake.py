@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemflow import config
+from itemflow import config, schemas
 from itemflow.operators.naming import MAPPINGS, final_calls, name_table
 from itemflow.plans.common import Tables, fresh_state_dir, newest_file_time
 from itemflow.plans.pipeline import BatchResult, run_batch
@@ -52,10 +52,11 @@ def backfill_invoices(spark: SparkSession, tables_dir: str, state_dir: str | Non
 
 def process_invoice_batch(spark: SparkSession, tables_dir: str, batch_start: datetime | None = None,
                           batch_end: datetime | None = None, batch_time: datetime | None = None,
-                          state_dir: str | None = None, batch_id: int = 0) -> DataFrame:
+                          state_dir: str | None = None, batch_id: int | None = None) -> DataFrame:
     """One micro-batch: files with batch_start <= modificationTime < batch_end.
 
-    Without bounds the batch is the whole folder. Returns the batch's item rows.
+    Without bounds the batch is the whole folder. Returns the batch's item rows. A batch without files
+    changes no table. Batches are numbered on from those in ``state_dir``; give a number to replace one.
     """
     state_dir = fresh_state_dir(spark, state_dir, "batch")
     files = Tables(spark, tables_dir).landing_files
@@ -63,6 +64,10 @@ def process_invoice_batch(spark: SparkSession, tables_dir: str, batch_start: dat
         files = files.where(F.col("modificationTime") >= F.lit(batch_start))
     if batch_end is not None:
         files = files.where(F.col("modificationTime") < F.lit(batch_end))
+    if files.isEmpty():
+        return spark.createDataFrame([], schemas.INVOICE_ITEMS)
+    if batch_id is None:
+        batch_id = max(IntakeStore(spark, state_dir, None, None).completed_batches(), default=-1) + 1
     _, store = run_intake_batch(spark, tables_dir, files, batch_id, state_dir, batch_time)
     return spark.read.parquet(store.path("invoice_items", batch_id))
 

@@ -115,8 +115,8 @@ def pass_item_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("ID").alias("min_id"), F.max("ID").alias("max_id"))
 
 
-def invoice_item_violations(items: DataFrame) -> DataFrame:
-    """(ID, reason) for each broken rule of the item table."""
+def with_violations(items: DataFrame) -> DataFrame:
+    """Item rows with ``reasons``, the rules of the item table that each row breaks itself."""
     ids = items.groupBy("ID").agg(F.count("*").alias("times"))
     last_hit = items.where(F.col("EXTRACTION_METHOD") == config.METHOD_CATALOG).groupBy(*PASS).agg(
         F.max("ID").alias("last_hit_id"))
@@ -131,7 +131,12 @@ def invoice_item_violations(items: DataFrame) -> DataFrame:
         F.when(F.col("times") >= 2, F.lit("duplicate_id")),
         F.when((F.col("EXTRACTION_METHOD") == config.METHOD_MODEL) & (F.col("ID") < F.col("last_hit_id")),
                F.lit("order")))
-    return x.select("ID", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason")).distinct()
+    return x.select(*ITEM_COLUMNS, F.array_compact(reasons).alias("reasons"))
+
+
+def invoice_item_violations(items: DataFrame) -> DataFrame:
+    """(ID, reason) for each broken rule of the item table."""
+    return with_violations(items).select("ID", F.explode("reasons").alias("reason")).distinct()
 
 
 def validate_invoice_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,9 +145,7 @@ def validate_invoice_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_invoice_items(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write violating rows, with their reasons, apart from the table; returns the quarantine."""
-    items = _items(spark, tables_dir)
-    bad = invoice_item_violations(items).groupBy("ID").agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
-    rows = items.join(bad, "ID")
+    rows = with_violations(_items(spark, tables_dir)).where(F.size("reasons") > 0)
     out = fresh_state_dir(spark, out_dir, "item-quarantine")
     rows.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

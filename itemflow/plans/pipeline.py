@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from itemflow import config
 from itemflow.functions import paths
 from itemflow.operators import documents, gating
+from itemflow.operators.documents import ingestion_time
 from itemflow.operators.embeddings import lookup_cached_embeddings
 from itemflow.operators.numbering import consecutive_ids
 from itemflow.operators.resolution import assign_row_ids, resolve_in_arrival_order
@@ -62,9 +63,8 @@ def prepare_batch(files: DataFrame, item_vectors: DataFrame | None = None, cache
 def item_rows(resolved: DataFrame, start_id: int, batch_time: datetime | None) -> DataFrame:
     """Resolved occurrences shaped as the item table, with consecutive IDs from ``start_id``."""
     numbered = assign_row_ids(resolved, start_id)
-    ingestion = F.lit(batch_time).cast("timestamp_ntz") if batch_time is not None else F.localtimestamp()
     return numbered.select(
-        "ID", paths.base_name(F.col("path")).alias("FILE_NAME"), ingestion.alias("INGESTION_TIME"),
+        "ID", paths.base_name(F.col("path")).alias("FILE_NAME"), ingestion_time(batch_time).alias("INGESTION_TIME"),
         F.col("raw_item").alias("RAW_ITEM_DESCRIPTION"), F.col("processed_item").alias("PROCESSED_ITEM_DESCRIPTION"),
         F.col("method").alias("EXTRACTION_METHOD"))
 

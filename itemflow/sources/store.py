@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from itemflow import schemas
 from itemflow.operators.catalog_checks import require_clean
+from itemflow.sources.tables import path_exists as _exists
 
 CATALOG = "catalog"
 ITEMS = "invoice_items"
@@ -26,13 +27,6 @@ _MARKS_SCHEMA = "max_id long, max_entry_id long, n_entries long"
 _SCHEMAS = {CATALOG: schemas.CATALOG, ITEMS: schemas.INVOICE_ITEMS, METRICS: schemas.METRICS}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def empty(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], _SCHEMAS[table])
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from itemflow import schemas
 
@@ -19,10 +19,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_or_empty(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A stored table, or an empty one before anything was stored."""
+    if path_exists(spark, table_path(tables_dir, name)):
+        return read_table(spark, tables_dir, name)
+    return spark.createDataFrame([], schema)
+
+
 def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files as a folder source reports them: path, modificationTime, length, content."""
-    return read_table(spark, tables_dir, "landing_files").select(
-        *[F.col(f.name).cast(f.dataType) for f in schemas.LANDING_FILES.fields])
+    return spark.read.schema(schemas.LANDING_FILES).parquet(table_path(tables_dir, "landing_files"))
 
 
 def item_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,11 +41,11 @@ def item_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "catalog_entries")
+    return read_or_empty(spark, tables_dir, "catalog_entries", schemas.CATALOG)
 
 
 def invoice_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "invoice_items")
+    return read_or_empty(spark, tables_dir, "invoice_items", schemas.INVOICE_ITEMS)
 
 
 def model_replies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,13 +21,16 @@ from itemflow.sources.store import IntakeStore, _exists
 
 def read_landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
                         max_file_age: str | None = None, archive_dir: str | None = None) -> DataFrame:
-    """Files arriving in ``landing_dir`` (any depth), each path once, with an explicit schema."""
+    """Files arriving in ``landing_dir`` (any depth), each path once, with an explicit schema.
+
+    Late scans can be months older than the newest file, so files of any age are read unless
+    ``max_file_age`` is given; Spark by itself skips what is a week older than the newest file seen.
+    """
     reader = (spark.readStream.format("binaryFile").schema(schemas.LANDING_FILES)
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true")
+              .option("maxFileAge", max_file_age or config.NO_FILE_AGE_LIMIT))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return reader.load(landing_dir)
@@ -52,7 +55,6 @@ class InvoiceStream:
         self.pdf_reader = pdf_reader
         self.image_reader = image_reader
         self.checkpoint = os.path.join(state_dir, "checkpoint")
-        self.fail_after_catalog_write = False
 
     def process(self, files: DataFrame, batch_id: int) -> None:
         """One micro-batch; an empty one writes nothing."""
@@ -64,9 +66,6 @@ class InvoiceStream:
         result = run_batch(files, store.catalog(before=batch_id), None, self.namer,
                            item_vectors=self.item_vectors, batch_time=started, threshold=self.threshold,
                            pdf_reader=self.pdf_reader, image_reader=self.image_reader, offsets=offsets)
-        if self.fail_after_catalog_write:
-            store._write("catalog", batch_id, result.additions)
-            raise RuntimeError("stopped after the catalog write")
         store.write_batch(batch_id, result.rows, result.additions, result.metrics, offsets)
 
     def start(self, trigger_seconds: float | None = None) -> StreamingQuery:

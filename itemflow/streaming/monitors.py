@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from itemflow import schemas
+from itemflow import config, schemas
+from itemflow.plans.common import utc_hour
 
 
 def _upsert_sink(updates_dir: str):
@@ -37,13 +38,12 @@ def start_update_stream(agg: DataFrame, state_dir: str) -> StreamingQuery:
 
 def model_error_stream(spark: SparkSession, replies_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running hourly call and error counts per kind over a stream of model calls (late rows count)."""
-    reader = spark.readStream.schema(schemas.MODEL_REPLIES).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schemas.MODEL_REPLIES).options(
+        recursiveFileLookup="true", maxFileAge=config.NO_FILE_AGE_LIMIT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     calls = reader.parquet(replies_dir)
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    hour = F.from_utc_timestamp(F.date_trunc("hour", F.to_utc_timestamp("called_at", zone)), zone)
-    return calls.groupBy("kind", hour.alias("hour")).agg(
+    return calls.groupBy("kind", utc_hour(F.col("called_at")).alias("hour")).agg(
         F.count("*").alias("n_calls"), F.count_if(F.col("error").isNotNull()).alias("n_errors"))
 
 
@@ -54,7 +54,8 @@ def model_error_rate(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def item_count_stream(spark: SparkSession, items_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running rows per (standard name, method, file) over a stream of item rows."""
-    reader = spark.readStream.schema(schemas.INVOICE_ITEMS).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schemas.INVOICE_ITEMS).options(
+        recursiveFileLookup="true", maxFileAge=config.NO_FILE_AGE_LIMIT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(items_dir)

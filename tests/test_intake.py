@@ -83,7 +83,7 @@ def write_folder(root, rows):
         os.utime(path, (when, when))
 
 
-def test_stream_with_restart_equals_backfill(spark, scratch_dir):
+def test_stream_with_restart_equals_backfill(spark, scratch_dir, monkeypatch):
     # Made-up invoices, vectors and replies for the test.
     t0 = dt.datetime(2026, 3, 1).timestamp()
     x = {"bolt m8": 0.0, "bolt m8 zn": 0.25, "hex bolt m8": 0.3125, "hex screw": 0.5, "tape": 5.0, "nut": 9.0}
@@ -112,10 +112,14 @@ def test_stream_with_restart_equals_backfill(spark, scratch_dir):
     stream = InvoiceStream(spark, landing, state, catalog, items, vectors.select(
         "item_text", "model", F.transform("embedding", lambda v: v.cast("float")).alias("embedding"), "embedded_at"),
         names, max_files_per_trigger=2)
-    stream.fail_after_catalog_write = True
-    with pytest.raises(Exception):
+
+    def stop_after_catalog(batch_id, rows, additions, metrics, offsets):
+        stream.store._write("catalog", batch_id, additions)
+        raise RuntimeError("stopped after the catalog write")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception):
+        patch.setattr(stream.store, "write_batch", stop_after_catalog)
         stream.run_available()
-    stream.fail_after_catalog_write = False
     stream.run_available()
     got = stream.store.items().toPandas().sort_values("ID")
     methods = list(zip(got.RAW_ITEM_DESCRIPTION, got.EXTRACTION_METHOD))
