@@ -93,18 +93,22 @@ def near_pairs(left: np.ndarray, right: np.ndarray, sizes: tuple[np.ndarray, np.
     With ``spanning``, only as many of them as connect the same rows, the closest first.
     """
     found, (ours, theirs) = [], labels
+    step = max(1, 2 ** 20 // max(right.size, 1))
     while True:
-        new = []
-        for i in range(len(left)):
-            others = np.flatnonzero(theirs != ours[i])
-            if not len(others):
+        new: list[tuple[int, int]] = []
+        for start in range(0, len(left), step):
+            part = slice(start, start + step)
+            distance = np.bitwise_count(left[part, None] ^ right).sum(axis=2, dtype=np.int64)
+            near = distance * (100 + percent) <= (sizes[0][part, None] + sizes[1]) * (100 - percent)
+            near &= ours[part, None] != theirs
+            if not near.any():
                 continue
-            distance = np.bitwise_count(left[i] ^ right[others]).sum(axis=1, dtype=np.int64)
-            near = distance * (100 + percent) <= (sizes[0][i] + sizes[1][others]) * (100 - percent)
-            if spanning and near.any():
-                new.append((i, int(others[np.where(near, distance, 2 ** 40).argmin()])))
-            elif near.any():
-                new += [(i, int(j)) for j in others[near]]
+            if spanning:
+                rows = np.flatnonzero(near.any(axis=1))
+                others = np.where(near[rows], distance[rows], 2 ** 40).argmin(axis=1)
+            else:
+                rows, others = np.nonzero(near)
+            new += zip((rows + start).tolist(), others.tolist(), strict=True)
         if not spanning:
             return new
         if not new:
@@ -183,38 +187,39 @@ def _candidates(meetings: DataFrame, sets: DataFrame, percent: int, spanning: bo
             .select("key", F.least("block", "other").alias("b1"), F.greatest("block", "other").alias("b2"),
                     "block", "set_id", "n_shingles", "label", "sketch"))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(group: list[pa.RecordBatch]) -> pa.RecordBatch:
-            table = pa.Table.from_batches(group)
-            ids, sizes, labels, block = (table[c].to_numpy() for c in ("set_id", "n_shingles", "label", "block"))
-            if labels.min() == labels.max():
-                return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 2, ["src", "dst"])
-            words = [np.frombuffer(s, np.uint64) for s in table["sketch"].to_pylist()]
-            length = min(map(len, words))
-            matrix = np.stack([fold(w, length) for w in words])
-            one = block == block.min()
-            two = ~one if table["b1"][0] != table["b2"][0] else one
-            a, b = np.flatnonzero(one), np.flatnonzero(two)
-            found = np.array(near_pairs(matrix[a], matrix[b], (sizes[a], sizes[b]), (labels[a], labels[b]),
-                                        percent, spanning), np.int64).reshape(-1, 2)
-            src, dst = ids[a[found[:, 0]]], ids[b[found[:, 1]]]
-            return pa.RecordBatch.from_arrays([pa.array(np.minimum(src, dst)), pa.array(np.maximum(src, dst))],
-                                              ["src", "dst"])
+    def pairs(group: list[tuple]) -> np.ndarray:
+        """Pairs of one group, whose rows may have come in several batches."""
+        marks, block, ids, sizes, labels = (np.concatenate(c, axis=-1) for c in list(zip(*group, strict=True))[:5])
+        if labels.min() == labels.max():
+            return np.empty((2, 0), np.int64)
+        words = [np.frombuffer(s, np.uint64) for *_, sketches in group for s in sketches]
+        length = min(map(len, words))
+        matrix = np.stack([fold(w, length) for w in words])
+        one = block == block.min()
+        a, b = np.flatnonzero(one), np.flatnonzero(one if marks[1, 0] == marks[2, 0] else ~one)
+        found = near_pairs(matrix[a], matrix[b], (sizes[a], sizes[b]), (labels[a], labels[b]), percent, spanning)
+        i, j = np.array(found, np.int64).reshape(-1, 2).T
+        return np.sort([ids[a[i]], ids[b[j]]], axis=0)
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come sorted, so a group ends where its key changes.
-        held: list[pa.RecordBatch] = []
+        held: list[tuple] = []
         for batch in batches:
-            marks = np.stack([batch[c].to_numpy() for c in ("key", "b1", "b2")])
-            borders = [0, *(np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
-            for start, end in zip(borders, borders[1:], strict=False):
+            key, b1, b2, block, ids, sizes, labels = (batch[i].to_numpy() for i in range(7))
+            marks, sketches, found = np.stack([key, b1, b2]), batch["sketch"].to_pylist(), []
+            borders = np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(axis=0)) + 1
+            for start, end in zip([0, *borders.tolist()], [*borders.tolist(), len(key)], strict=True):
                 if start == end:
                     continue
-                if held and any(held[0][c][0] != batch[c][start] for c in ("key", "b1", "b2")):
-                    yield pairs(held)
+                if held and (held[0][0][:, 0] != marks[:, start]).any():
+                    found.append(pairs(held))
                     held = []
-                held.append(batch.slice(start, end - start))
+                part = slice(start, end)
+                held.append((marks[:, part], block[part], ids[part], sizes[part], labels[part], sketches[part]))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], ["src", "dst"])
         if held:
-            yield pairs(held)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs(held)], ["src", "dst"])
 
     group = ["key", "b1", "b2"]
     return (rows.repartition(*group).sortWithinPartitions(*group)
