@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from itemflow import config
+from itemflow import backends, config
 from itemflow.functions import paths, text
 from itemflow.session import ship_package
 
@@ -155,32 +155,67 @@ def ocr_images(monitored: DataFrame, image_reader=None) -> DataFrame:
     return read_image_text(images.select("path", "content"), image_reader, out="text").select("path", "text")
 
 
+def _read_documents(files: DataFrame, pdf_reader: Callable[[], PdfReader],
+                    image_reader: Callable[[], ImageReader]) -> DataFrame:
+    """Replace ``content`` by ``pages``, ``pdf_error`` and ``raw_image_text``, in one pass over the bytes.
+
+    The PDF reader gets each PDF once, the image reader each image and each PDF without text.
+    """
+    ship_package(files.sparkSession)
+    kept = [f for f in files.schema.fields if f.name != "content"]
+    schema = T.StructType(kept + [T.StructField("pages", T.ArrayType(T.StringType())),
+                                  T.StructField("pdf_error", T.StringType()),
+                                  T.StructField("raw_image_text", T.StringType())])
+
+    def run(batches):
+        read_pdf, read_image = pdf_reader(), image_reader()
+        for pdf in batches:
+            found = []
+            for extension, blob in zip(pdf["extension"], pdf["content"], strict=True):
+                pages = error = image = None
+                if extension in config.PDF_EXTENSIONS:
+                    try:
+                        pages = list(read_pdf(bytes(blob)))
+                    except Exception as exc:  # one bad file must not fail the batch
+                        error = f"{type(exc).__name__}: {exc}"
+                wanted = extension in config.PDF_EXTENSIONS + config.IMAGE_EXTENSIONS
+                if wanted and not any(page and page.strip() for page in pages or ()):
+                    try:
+                        image = read_image(bytes(blob))
+                    except Exception:  # an unreadable image gives no text
+                        pass
+                found.append((pages, error, image))
+            pages, errors, images = zip(*found, strict=True) if found else ((), (), ())
+            yield pdf.drop(columns="content").assign(pages=pages, pdf_error=errors, raw_image_text=images)
+
+    return files.mapInPandas(run, schema)
+
+
 def extract_text(monitored: DataFrame, pdf_reader=None, image_reader=None) -> DataFrame:
     """Route each monitored file to ``text`` (never null) and ``text_method``.
 
-    Keeps every other input column except ``content``, which is dropped once text exists.
+    Keeps every other input column except ``content``, which is dropped once text exists. Where only one
+    reader is given, the other is that of tagged payloads.
     """
     is_pdf = F.col("extension").isin(list(config.PDF_EXTENSIONS))
     is_image = F.col("extension").isin(list(config.IMAGE_EXTENSIONS))
-    read = read_pdf_pages(monitored, pdf_reader)
-    read = read.withColumn("pdf_text", F.when(is_pdf, assemble_pages(F.col("pages"))))
-    # Image reading only runs on files still without text: images, and PDFs whose layer is empty.
-    needs_image = (is_pdf & F.col("pdf_text").isNull()) | is_image
-    if image_reader is None:
-        read = read.withColumn("image_text", F.when(needs_image, _tagged_image_text(F.col("content"))))
+    if pdf_reader is None and image_reader is None:
+        read = read_pdf_pages(monitored).withColumn("image_text", F.when(
+            is_pdf | is_image, _tagged_image_text(F.col("content"))))
     else:
-        todo = read.where(needs_image)
-        done = read.where(~needs_image).withColumn("image_text", F.lit(None).cast("string"))
-        read = read_image_text(todo, image_reader).unionByName(done)
-    method = (F.when(is_pdf & F.col("pdf_text").isNotNull(), F.lit(config.TEXT_PDF))
+        read = _read_documents(monitored, pdf_reader or backends.TaggedPdfReader,
+                               image_reader or backends.TaggedImageReader)
+        read = read.withColumn("image_text", text.blank_to_null(text.strip_outer(F.col("raw_image_text"))))
+    read = read.withColumn("pdf_text", F.when(is_pdf, assemble_pages(F.col("pages"))))
+    method = (F.when(F.col("pdf_text").isNotNull(), F.lit(config.TEXT_PDF))
               .when(F.col("image_text").isNotNull(), F.lit(config.TEXT_OCR))
               .otherwise(F.lit(config.TEXT_FAILED)))
     result = read.withColumn("text_method", method).withColumn(
-        "text", F.coalesce(F.when(is_pdf, F.col("pdf_text")), F.col("image_text"), F.lit("")))
+        "text", F.coalesce("pdf_text", "image_text", F.lit("")))
     result = result.withColumn("text_error", F.when(
         F.col("text_method") == config.TEXT_FAILED,
         F.coalesce(F.when(is_pdf, F.col("pdf_error")), F.lit("no readable text"))))
-    return result.drop("content", "pages", "pdf_error", "pdf_text", "image_text")
+    return result.drop("content", "pages", "pdf_error", "pdf_text", "image_text", "raw_image_text")
 
 
 def extract_items(texts: DataFrame) -> DataFrame:

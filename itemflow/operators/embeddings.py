@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from itemflow import config
 from itemflow.functions import vectors
-from itemflow.session import ship_package
+from itemflow.session import ship_package, spread
 
 Embedder = Callable[[list], list]
 
@@ -65,13 +65,13 @@ def embedding_cache_audit(item_vectors: DataFrame) -> DataFrame:
 
 
 def embed_items(strings: DataFrame, embedder: Callable[[], Embedder], dimension: int = config.EMBEDDING_DIMENSION,
-                request_size: int = 256) -> DataFrame:
+                request_size: int = 256, parallel_requests: int | None = None) -> DataFrame:
     """One vector per distinct ``raw_item`` from an embedding model backend.
 
     Strings are deduplicated first so the model is asked once per distinct string, in requests of
     ``request_size`` strings. A failed request is split and retried down to single strings, so a
     failure gives null only for the strings that fail on their own. Vectors of another length are
-    treated as failures.
+    treated as failures. ``parallel_requests`` tasks ask at a time, one for each core by default.
     """
     ship_package(strings.sparkSession)
     distinct = strings.select("raw_item").where(F.col("raw_item").isNotNull()).distinct()
@@ -99,7 +99,7 @@ def embed_items(strings: DataFrame, embedder: Callable[[], Embedder], dimension:
                 out.extend(ask(model, texts[s:s + request_size]))
             yield pd.DataFrame({"raw_item": texts, "embedding": out})
 
-    return distinct.mapInPandas(run, schema)
+    return spread(distinct, parallel_requests).mapInPandas(run, schema)
 
 
 def missing_embeddings(items: DataFrame, cached: DataFrame) -> DataFrame:

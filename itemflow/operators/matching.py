@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from itemflow import config
 from itemflow.functions import vectors
 from itemflow.operators.neighbours import nearest_entry
+from itemflow.session import cut_lineage
 
 
 def nearest_catalog_entry(queries: DataFrame, catalog: DataFrame, key: str = "raw_item", **kw) -> DataFrame:
@@ -48,6 +49,8 @@ def split_known_unknown(occurrences: DataFrame, cached: DataFrame, catalog: Data
         F.when(known, F.col("entry_id")).alias("entry_id"),
         F.when(known, F.col("entry_name")).alias("processed_item"),
         F.when(~known, F.col("embedding")).alias("embedding"))
+    # Joined as a stored table, so that Spark can split the occurrences of a frequent string.
+    strings = cut_lineage(strings)
     return occurrences.select("path", "item_pos", "raw_item").join(strings, "raw_item").select(
         "path", "item_pos", "raw_item", "is_known", "entry_id", "processed_item", "embedding")
 

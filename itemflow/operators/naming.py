@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from itemflow.functions import replies, text
-from itemflow.session import ship_package
+from itemflow.session import ship_package, spread
 
 ItemLister = Callable[[str], str]
 Namer = Callable[[str], str]
@@ -98,8 +98,12 @@ def ask_recorded(requests: DataFrame, model_replies: DataFrame, kind: str) -> Da
     return requests.join(calls, "path", "left")
 
 
-def ask_model(requests: DataFrame, backend: Callable[[], Callable[[str], str]], prompt_col: str = "request") -> DataFrame:
-    """Answer each request once with a live model backend; an error gives a null reply."""
+def ask_model(requests: DataFrame, backend: Callable[[], Callable[[str], str]], prompt_col: str = "request",
+              parallel_requests: int | None = None) -> DataFrame:
+    """Answer each request once with a live model backend; an error gives a null reply.
+
+    ``parallel_requests`` tasks ask at a time, one for each core by default.
+    """
     ship_package(requests.sparkSession)
     schema = T.StructType(requests.schema.fields + [T.StructField("reply", T.StringType()),
                                                     T.StructField("error", T.StringType())])
@@ -117,7 +121,7 @@ def ask_model(requests: DataFrame, backend: Callable[[], Callable[[str], str]],
                     errors.append(f"{type(exc).__name__}: {exc}")
             yield pdf.assign(reply=out, error=errors)
 
-    return requests.mapInPandas(run, schema)
+    return spread(requests, parallel_requests).mapInPandas(run, schema)
 
 
 def standardize_items(misses: DataFrame, ask: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:

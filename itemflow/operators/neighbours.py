@@ -36,6 +36,8 @@ BROADCAST_LIMIT_BYTES = 128 << 20
 QUERY_BLOCK_ROWS = 65_536
 CANDIDATE_BLOCK_ROWS = 32_768
 _CHUNK_CELLS = 4_000_000
+# Pairs whose vector differences are held at a time.
+_EXACT_PAIRS = 65_536
 # Most bands the pivot-distance prune of the blocked self-join uses.
 MAX_BANDS = 4_096
 # Width of the band above the bounded minimum in which exact distances are recomputed.
@@ -57,8 +59,12 @@ def _matrix(values) -> np.ndarray:
 
 
 def _exact(q: np.ndarray, c: np.ndarray, qi: np.ndarray, ci: np.ndarray) -> np.ndarray:
-    diff = q[qi] - c[ci]
-    return np.round(np.einsum("ij,ij->i", diff, diff), DISTANCE_DECIMALS)
+    distance = np.empty(len(qi))
+    for s in range(0, len(qi), _EXACT_PAIRS):
+        part = slice(s, s + _EXACT_PAIRS)
+        diff = q[qi[part]] - c[ci[part]]
+        distance[part] = np.einsum("ij,ij->i", diff, diff)
+    return np.round(distance, DISTANCE_DECIMALS)
 
 
 def nearest_kernel(q: np.ndarray, ids: np.ndarray, c: np.ndarray):

@@ -32,15 +32,44 @@ from itemflow.operators.numbering import consecutive_ids
 from itemflow.session import cut_lineage
 
 
-def _empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0)
+#: Strings decided together at first; every later chunk is as large as all before it.
+FIRST_CHUNK = 4096
 
 
-def admitted_strings(undecided: DataFrame, threshold: float, max_rounds: int | None = None) -> DataFrame:
+def admitted_strings(undecided: DataFrame, threshold: float, first_chunk: int = FIRST_CHUNK) -> DataFrame:
     """Strings (``raw_item``, ``first_seq``, ``embedding``) that are misses in their first file.
 
-    Runs to convergence; ``max_rounds`` only guards against a bug (progress is guaranteed because
-    the earliest undecided string never has an undecided predecessor).
+    Strings are decided in order of their first file, in chunks that end where a file ends. What lies
+    near a string admitted by an earlier chunk is a hit and drops out at once, so the many spellings
+    of one item don't meet each other in pairs.
+    """
+    undecided = cut_lineage(undecided.select("raw_item", "first_seq", "embedding"))
+    total, shares = undecided.count(), []
+    while first_chunk < total:
+        shares.append(first_chunk / total)
+        first_chunk *= 2
+    ends = undecided.agg(F.percentile_approx("first_seq", shares, 100_000)).first()[0] if shares else []
+    ends = sorted(set(ends))
+    admitted = None
+    for after, end in zip([None, *ends], [*ends, None], strict=True):
+        chunk = undecided
+        if after is not None:
+            chunk = chunk.where(F.col("first_seq") > after)
+        if end is not None:
+            chunk = chunk.where(F.col("first_seq") <= end)
+        if admitted is not None:
+            near = pairs_within(chunk, admitted, "raw_item", vectors.max_distance(threshold))
+            near = near.where(vectors.is_known(F.col("distance"), threshold)).select(F.col("key_a").alias("raw_item"))
+            chunk = cut_lineage(chunk.join(near.distinct(), "raw_item", "left_anti"))
+        fresh = _admitted_together(chunk, threshold)
+        admitted = cut_lineage(fresh if admitted is None else admitted.unionByName(fresh))
+    return admitted
+
+
+def _admitted_together(undecided: DataFrame, threshold: float) -> DataFrame:
+    """The admitted strings of one chunk, by rounds over its near pairs.
+
+    Every round decides something, as the earliest undecided string has no undecided predecessor.
     """
     pairs = pairs_within(undecided, None, "raw_item", vectors.max_distance(threshold))
     pairs = pairs.where(vectors.is_known(F.col("distance"), threshold))
@@ -53,11 +82,7 @@ def admitted_strings(undecided: DataFrame, threshold: float, max_rounds: int | N
         F.when(F.col("seq_a") < F.col("seq_b"), F.col("key_b")).otherwise(F.col("key_a")).alias("dst")))
     pending = cut_lineage(seq)
     admitted_rounds = []
-    rounds = 0
     while not pending.isEmpty():
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError("arrival-order resolution did not converge")
         blocked = edges.join(pending.select(F.col("raw_item").alias("src")), "src", "left_semi").select(
             F.col("dst").alias("raw_item"))
         fresh = pending.join(blocked, "raw_item", "left_anti")
@@ -67,7 +92,7 @@ def admitted_strings(undecided: DataFrame, threshold: float, max_rounds: int | N
         admitted_rounds.append(fresh)
         pending = cut_lineage(pending.join(fresh.select("raw_item"), "raw_item", "left_anti")
                               .join(rejected, "raw_item", "left_anti"))
-    admitted = _empty_like(seq)
+    admitted = seq.limit(0)
     for fresh in admitted_rounds:
         admitted = admitted.unionByName(fresh)
     return admitted.join(undecided.select("raw_item", "embedding"), "raw_item")
@@ -99,7 +124,7 @@ def resolve_in_arrival_order(occurrences: DataFrame, cached: DataFrame, catalog:
     stored = cut_lineage(score_matches(nearest_entry(strings.select("raw_item", "embedding"), catalog, ["raw_item"]),
                                        threshold))
     undecided = strings.join(stored.where(~F.col("is_known")).select("raw_item"), "raw_item")
-    admitted = cut_lineage(admitted_strings(undecided, threshold))
+    admitted = admitted_strings(undecided, threshold)
 
     # Misses: occurrences of admitted strings in their first file, numbered as new entries.
     misses = occ.join(admitted.select("raw_item", F.col("first_seq").alias("file_seq")), ["raw_item", "file_seq"])
@@ -128,7 +153,8 @@ def resolve_in_arrival_order(occurrences: DataFrame, cached: DataFrame, catalog:
                 F.col("distance"), F.col("entry_id").alias("eid"))).alias("stored_best")), "raw_item")
             .join(cands, "raw_item", "left")
             .join(admitted.select("raw_item", F.lit(True).alias("admitted")), "raw_item", "left"))
-    placed = occ.join(info, "raw_item")
+    # Joined as a stored table, so that Spark can split the occurrences of a frequent string.
+    placed = occ.join(cut_lineage(info), "raw_item")
     is_miss = F.coalesce(F.col("admitted"), F.lit(False)) & (F.col("file_seq") == F.col("first_seq"))
     visible = F.filter(F.coalesce(F.col("cands"), F.array().cast("array<struct<t:long,distance:double,eid:long>>")),
                        lambda c: c["t"] < F.col("file_seq"))

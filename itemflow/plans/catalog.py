@@ -12,6 +12,7 @@ from itemflow.operators.embeddings import lookup_cached_embeddings
 from itemflow.operators.neighbours import pairs_within
 from itemflow.operators.numbering import consecutive_ids
 from itemflow.plans.common import Tables, fresh_state_dir, utc_date
+from itemflow.session import cut_lineage
 from itemflow.sources.store import load_catalog as load_catalog_table
 from itemflow.sources.tables import table_path
 
@@ -94,7 +95,8 @@ def rebuild_catalog_from_items(spark: SparkSession, tables_dir: str, out_dir: st
     new table and returns it.
     """
     t = Tables(spark, tables_dir)
-    cached = lookup_cached_embeddings(t.item_vectors).select(F.col("item_text").alias("raw_item_name"), "embedding")
+    cached = cut_lineage(lookup_cached_embeddings(t.item_vectors)).select(
+        F.col("item_text").alias("raw_item_name"), "embedding")
     llm = t.invoice_items.where(F.col("EXTRACTION_METHOD") == config.METHOD_MODEL).select(
         "ID", F.col("RAW_ITEM_DESCRIPTION").alias("raw_item_name"),
         F.col("PROCESSED_ITEM_DESCRIPTION").alias("processed_item_name"))

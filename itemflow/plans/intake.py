@@ -21,8 +21,12 @@ def recorded_names(model_replies: DataFrame) -> DataFrame:
 
 def run_intake_batch(spark: SparkSession, tables_dir: str, files: DataFrame, batch_id: int, state_dir: str,
                      batch_time: datetime | None = None, threshold: float = config.DEFAULT_THRESHOLD,
-                     namer=None, write: bool = True) -> tuple[BatchResult, IntakeStore]:
-    """Run one batch against the seed tables plus earlier batches of ``state_dir`` and store it."""
+                     namer=None, skip_empty: bool = False) -> tuple[BatchResult, IntakeStore]:
+    """Run one batch against the seed tables plus earlier batches of ``state_dir`` and store it.
+
+    The result's ``written`` has the number of rows written to each table. With ``skip_empty``, a batch
+    without item rows writes nothing, and ``written`` stays None.
+    """
     t = Tables(spark, tables_dir)
     store = IntakeStore(spark, state_dir, seed_catalog=t.catalog_entries, seed_items=t.invoice_items)
     if batch_time is None:
@@ -31,8 +35,8 @@ def run_intake_batch(spark: SparkSession, tables_dir: str, files: DataFrame, bat
     result = run_batch(files, store.catalog(before=batch_id), None,
                        namer if namer is not None else recorded_names(t.model_replies),
                        item_vectors=t.item_vectors, batch_time=batch_time, threshold=threshold, offsets=offsets)
-    if write:
-        store.write_batch(batch_id, result.rows, result.additions, result.metrics, offsets)
+    if not (skip_empty and result.resolved.isEmpty()):
+        result.written = store.write_batch(batch_id, result.rows, result.additions, result.metrics, offsets)
     return result, store
 
 
@@ -55,8 +59,8 @@ def process_invoice_batch(spark: SparkSession, tables_dir: str, batch_start: dat
                           state_dir: str | None = None, batch_id: int | None = None) -> DataFrame:
     """One micro-batch: files with batch_start <= modificationTime < batch_end.
 
-    Without bounds the batch is the whole folder. Returns the batch's item rows. A batch without files
-    changes no table. Batches are numbered on from those in ``state_dir``; give a number to replace one.
+    Without bounds the batch is the whole folder. Returns the batch's item rows. A batch without files,
+    or with none that can be used, changes no table. Batches are numbered on from those in ``state_dir``; give a number to replace one.
     """
     state_dir = fresh_state_dir(spark, state_dir, "batch")
     files = Tables(spark, tables_dir).landing_files
@@ -68,7 +72,9 @@ def process_invoice_batch(spark: SparkSession, tables_dir: str, batch_start: dat
         return spark.createDataFrame([], schemas.INVOICE_ITEMS)
     if batch_id is None:
         batch_id = max(IntakeStore(spark, state_dir, None, None).completed_batches(), default=-1) + 1
-    _, store = run_intake_batch(spark, tables_dir, files, batch_id, state_dir, batch_time)
+    result, store = run_intake_batch(spark, tables_dir, files, batch_id, state_dir, batch_time, skip_empty=True)
+    if result.written is None:
+        return spark.createDataFrame([], schemas.INVOICE_ITEMS)
     return spark.read.parquet(store.path("invoice_items", batch_id))
 
 

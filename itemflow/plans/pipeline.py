@@ -97,6 +97,7 @@ class BatchResult:
     additions: DataFrame
     rows: DataFrame
     metrics: DataFrame
+    written: dict | None = None  # rows written to each table, once the batch is stored
 
 
 def run_batch(files: DataFrame, catalog: DataFrame, items_before: DataFrame | None, namer,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -15,14 +16,16 @@ _shipped: set[int] = set()
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, taking it from ``spark.checkpoint.dir`` if needed.
 
-    Lineage cuts must land on storage every executor can read, so this never invents a
-    machine-local folder: a session without a checkpoint folder is an error.
+    Lineage cuts must land on storage every executor can read. Only a local session, whose tasks run in
+    this process, gets a temporary folder if it names none; on a cluster that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if not configured and re.fullmatch(r"local(\[.*\])?", sc.master):
+        configured = tempfile.mkdtemp(prefix="itemflow-checkpoints-")
     if not configured:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to shared storage before running "
@@ -44,6 +47,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Deal rows evenly over ``tasks`` tasks (one for each core by default), as for slow remote calls."""
+    return df.repartition(tasks or df.sparkSession.sparkContext.defaultParallelism)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``itemflow`` importable in Python workers, whatever their working directory."""
     sc = spark.sparkContext

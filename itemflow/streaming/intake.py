@@ -37,12 +37,19 @@ def read_landing_stream(spark: SparkSession, landing_dir: str, max_files_per_tri
 
 
 class InvoiceStream:
-    """Wiring of one continuous intake: sources, state folder, backends and trigger."""
+    """Wiring of one continuous intake: sources, state folder, backends and trigger.
+
+    Vectors come from the ``item_vectors`` table, or from a model through ``cache_from``; with
+    ``plans.live.live_models`` the stream needs no stored answers at all. The seed catalog must then
+    hold vectors of the same model (``plans.live.embed_catalog``).
+    """
 
     def __init__(self, spark: SparkSession, landing_dir: str, state_dir: str, seed_catalog: DataFrame,
-                 seed_items: DataFrame, item_vectors: DataFrame, namer, threshold: float = config.DEFAULT_THRESHOLD,
+                 seed_items: DataFrame, item_vectors: DataFrame | None, namer,
+                 threshold: float = config.DEFAULT_THRESHOLD,
                  max_files_per_trigger: int | None = None, max_file_age: str | None = None,
-                 archive_dir: str | None = None, pdf_reader=None, image_reader=None):
+                 archive_dir: str | None = None, pdf_reader=None, image_reader=None,
+                 items_from=None, cache_from=None):
         self.spark = spark
         self.landing_dir = landing_dir
         self.store = IntakeStore(spark, state_dir, seed_catalog, seed_items)
@@ -54,6 +61,8 @@ class InvoiceStream:
         self.archive_dir = archive_dir
         self.pdf_reader = pdf_reader
         self.image_reader = image_reader
+        self.items_from = items_from
+        self.cache_from = cache_from
         self.checkpoint = os.path.join(state_dir, "checkpoint")
 
     def process(self, files: DataFrame, batch_id: int) -> None:
@@ -65,7 +74,8 @@ class InvoiceStream:
         offsets = store.offsets(batch_id)
         result = run_batch(files, store.catalog(before=batch_id), None, self.namer,
                            item_vectors=self.item_vectors, batch_time=started, threshold=self.threshold,
-                           pdf_reader=self.pdf_reader, image_reader=self.image_reader, offsets=offsets)
+                           pdf_reader=self.pdf_reader, image_reader=self.image_reader,
+                           items_from=self.items_from, cache_from=self.cache_from, offsets=offsets)
         store.write_batch(batch_id, result.rows, result.additions, result.metrics, offsets)
 
     def start(self, trigger_seconds: float | None = None) -> StreamingQuery:

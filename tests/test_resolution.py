@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from itemflow.operators.resolution import assign_row_ids, resolve_in_arrival_order
+from itemflow.operators.resolution import admitted_strings, assign_row_ids, resolve_in_arrival_order
 
 X = {"bolt m8": 0.0, "bolt m8 zn": 0.25, "hex bolt m8": 0.3125, "hex screw": 0.5, "tape": 5.0}
 NAMES = {"bolt m8": "Bolt", "hex screw": "Screw"}
@@ -89,3 +89,24 @@ def test_equals_serial_rule(spark, data):
     # Hits point at the same entry as the serial rule (entries are numbered in the same order).
     assert {k: v[1] for k, v in got.items() if v[0] == "VECTORSTORE"} == \
            {k: v[1] for k, v in want.items() if v[0] == "VECTORSTORE"}
+
+
+def test_chunks_do_not_change_what_is_admitted(spark):
+    rng = np.random.default_rng(5)
+    rows = [(f"s{i}", int(seq), [float(x) / 8.0, 0.0]) for i, (seq, x) in enumerate(
+        zip(rng.integers(1, 25, 60), rng.integers(0, 60, 60), strict=True))]
+    want: list[tuple] = []
+    for _, seq, v in sorted(rows, key=lambda r: r[1]):
+        if all(s == seq or 1 / (1 + (v[0] - w[0]) ** 2) < 0.9 for s, w in want):
+            want.append((seq, v))
+    strings = spark.createDataFrame(rows, "raw_item string, first_seq long, embedding array<float>")
+    for first_chunk in (3, 1000):
+        got = admitted_strings(strings, 0.9, first_chunk).collect()
+        assert sorted((r.first_seq, r.embedding) for r in got) == sorted(want)
+
+
+def test_many_spellings_of_one_item(spark):
+    strings = spark.range(50_000).select(
+        F.concat(F.lit("bolt "), "id").alias("raw_item"), (F.col("id") / 2).cast("long").alias("first_seq"),
+        F.array((F.col("id") / 1e6).cast("float"), F.lit(0.0).cast("float")).alias("embedding"))
+    assert {r.raw_item for r in admitted_strings(strings, 0.9).collect()} == {"bolt 0", "bolt 1"}
