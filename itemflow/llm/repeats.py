@@ -203,8 +203,9 @@ def _compared(pieces: DataFrame, length: int) -> DataFrame:
         held, size, group = [], 0, None
         for batch in batches:
             for *now, key, first, single, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                # Rows come sorted; whole groups are indexed together until there is enough text.
-                if now != group and size > _INDEXED_BYTES:
+                # Rows come sorted; whole groups are indexed together until there is enough text. Groups of one
+                # anchor hold the same contexts, which would match their own copies, so these stay apart.
+                if now != group and (size > _INDEXED_BYTES or group and now[0] == group[0]):
                     yield search(held)
                     held, size = [], 0
                 group = now

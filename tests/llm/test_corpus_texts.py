@@ -81,8 +81,17 @@ def test_an_anchor_with_much_text_is_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(repeats, "_BLOCK_BYTES", 2000)
     rng = random.Random(5)
     passage = words(rng, 50)
-    docs = spark.createDataFrame([(i, words(rng, 5) + passage + words(rng, 5)) for i in range(40)], "doc_id long, text string")
-    assert all(r.n_removed >= len(passage) for r in repeats.remove_repeats(docs, 120).collect())
+    texts = [words(rng, 5) + passage + words(rng, 5) for i in range(40)]
+    # One long run fills a block of its own; the others hold as much of the run as repeats, or too little.
+    texts += ["-" * 5000, *(words(rng, 30) + "-" * n + words(rng, 30) for n in (90, 110, 119, 120, 300))]
+    # Each of these shares an anchor with the next, but no string of the length.
+    shared = words(rng, 12)[:80]
+    texts += [f"{i:020}" + shared + f"{i:020}"[::-1] for i in range(100, 160)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in repeats.remove_repeats(docs, 120).collect()}
+    starts = repeated([t.encode() for t in texts], 120)
+    assert got == {i: len({b for a in found for b in range(a, a + 120)}) for i, found in enumerate(starts)}
+    assert all(got[i] >= len(passage) for i in range(40))
 
 
 # Similar documents
