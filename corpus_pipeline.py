@@ -27,12 +27,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Rows that share an id, or have none, cannot be told apart by it; of these, equal texts are kept once.
+    Rows that share an id are told apart by their texts; equal texts with one id, or none, are kept once.
     """
-    links = cut_lineage(jaccard_join.link_documents(docs, width=5, percent=80))
-    copies = cut_lineage(links.where("doc_id != component_id").select("doc_id").distinct())
+    links = cut_lineage(jaccard_join.link_documents(docs, width=5, percent=80, text_ids=True))
+    copies = cut_lineage(links.where("doc_id != component_id").select("doc_id", "text_id").distinct())
     repeated = cut_lineage(links.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"))
-    kept = docs.join(copies, "doc_id", "left_anti")
+    kept = (docs.withColumn("text_id", F.xxhash64("text")).join(copies, ["doc_id", "text_id"], "left_anti")
+            .select(docs.columns))
     if repeated.isEmpty():
         return kept
     again = F.col("doc_id").eqNullSafe(F.col("_id"))

@@ -130,7 +130,9 @@ def near_pairs(left: np.ndarray, right: np.ndarray, sizes: tuple[np.ndarray, np.
 
 
 def _shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, set_id (equal for equal sets, null for empty ones), n_shingles and sketch."""
+    """doc_id, text_id if there is one, set_id (equal for equal sets, null for empty ones), n_shingles and sketch."""
+    names = [c for c in ("doc_id", "text_id") if c in docs.columns]
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sizes, sketches = [], [], []
@@ -140,10 +142,10 @@ def _shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 sizes.append(len(hashes))
                 sketches.append(sketch(hashes, percent).tobytes() if len(hashes) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(sketches, pa.binary())], ["doc_id", "set_id", "n_shingles", "sketch"])
+                [*(batch[c] for c in names), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.array(sketches, pa.binary())], [*names, "set_id", "n_shingles", "sketch"])
 
-    return docs.mapInArrow(describe, "doc_id long, set_id long, n_shingles long, sketch binary")
+    return docs.mapInArrow(describe, ", ".join(f"{c} long" for c in [*names, "set_id", "n_shingles"]) + ", sketch binary")
 
 
 def _meeting_points(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -254,16 +256,18 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, pe
             .where(similar("a", "b")).select("src", "dst"))
 
 
-def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, text_ids: bool = False) -> DataFrame:
     """Group documents (doc_id, text) whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Returns doc_id, n_shingles (size of the set) and component_id, the smallest doc_id reachable by
     links. Null texts and texts without words have an empty set and are linked with nothing. Repeated
-    rows are documents of their own. A document without an id is grouped with equal sets only.
+    rows are documents of their own. A document without an id is grouped with equal sets only. With
+    ``text_ids``, text_id (Spark's xxhash64 of the text) tells documents apart that share an id.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    described = cut_lineage(_shingle_sets(docs, width, percent))
+    named_texts = docs.withColumn("text_id", F.xxhash64("text")) if text_ids else docs
+    described = cut_lineage(_shingle_sets(named_texts, width, percent))
     sets = cut_lineage(described.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
     meetings = _meetings(_meeting_points(docs, width, percent))
@@ -277,4 +281,5 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     names = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
     named = cut_lineage(labelled.join(names, "label").select("set_id", "component_id"))
     return described.join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", *(["text_id"] if text_ids else []), "n_shingles",
+        F.coalesce("component_id", "doc_id").alias("component_id"))

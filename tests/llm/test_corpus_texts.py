@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from itemflow.llm import decontamination, jaccard_join, repeats, token_counts, toxicity
 
 TEXTS = "doc_id long, text string, output string"
@@ -126,6 +127,14 @@ def test_similar_documents_equal_brute_force(spark, width, percent):
     assert got == groups(rows, width, percent)
 
 
+def test_a_copy_does_not_take_another_text_with_its_id_along(spark):
+    rng = random.Random(9)
+    copied, unique = words(rng, 40), words(rng, 40)
+    rows = [(1, copied), (2, copied), (2, unique), (2, unique), (3, unique), (4, None), (4, "")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, copied), (2, unique), (4, None), (4, "")])
+
+
 @given(st.sets(st.integers(0, 2 ** 64 - 1), min_size=10, max_size=300), st.integers(0, 2 ** 32), st.sampled_from([80, 90]))
 def test_similar_sets_meet_and_their_sketches_are_near(numbers, seed, percent):
     rng, base = random.Random(seed), sorted(numbers)
