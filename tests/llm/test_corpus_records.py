@@ -68,6 +68,15 @@ def test_fingerprints_estimate_likeness(spark):
     assert found[6] == found[7] != []
 
 
+def test_likeness_of_short_texts_is_exact(spark):
+    # Of eight shingles each, two texts share four.
+    pairs = [(" ".join(f"{i}w{j}" for j in range(12)), " ".join(f"{i}w{j}" for j in range(4, 16))) for i in range(50)]
+    docs = spark.createDataFrame(pairs, "a string, b string")
+    docs = fingerprints.add_fingerprint(fingerprints.add_fingerprint(docs, "a", "x"), "b", "y")
+    got = docs.select(fingerprints.likeness(F.col("x"), F.col("y"))).collect()
+    assert [r[0] for r in got] == [pytest.approx(4 / 12)] * 50
+
+
 def test_archives_round_trip(spark, scratch_dir):
     same = "<p>copy</p>" * 20
     rows = ([(i, f"http://a.example/{i}", f"<p>page {i}</p>" * 30) for i in range(40)]
