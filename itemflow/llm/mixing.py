@@ -9,6 +9,8 @@ functions, and all choices follow from the data and the seed, so a repeated run
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,9 +63,10 @@ def pack(docs: DataFrame) -> DataFrame:
     """Lay the documents of each source end to end: adds ``row`` and ``start``, in words, to each.
 
     Needs ``doc_id``, ``source`` and ``size``. A source is summed up in parts, so a source with most of
-    the rows spreads over many tasks.
+    the rows spreads over many tasks. The number of parts follows the root of the number of rows, so
+    neither the parts nor the rows of one get too many, and the order depends on the data alone.
     """
-    parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 4 * math.isqrt(docs.count()) + 1
     docs = docs.withColumn("part", F.pmod(F.xxhash64("doc_id", "tie"), F.lit(parts)))
     totals = docs.groupBy("source", "part").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

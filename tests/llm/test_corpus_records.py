@@ -139,6 +139,19 @@ def test_mix_meets_its_targets(spark):
     assert max(b.n_words for b in blocks) == 64
 
 
+def test_mix_is_the_same_for_any_number_of_partitions(spark):
+    docs = spark.createDataFrame([(i, "w " * (i % 50), "b" if i % 7 else "a") for i in range(400)],
+                                 "doc_id long, text string, source string")
+    usual, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in ("3", "5"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append(Counter(map(tuple, mixing.mix_report(docs, block_words=64).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert found[0] == found[1]
+
+
 def test_mix_of_nothing(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mix_report(none).count() == mixing.mix(none).count() == 0
