@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemflow.llm import decontamination, jaccard_join, mixing, repeats, token_counts, toxicity, url_filter, warc
+from itemflow.llm import (decontamination, jaccard_join, mixing, near_vectors, repeats, token_alignment, token_counts,
+                          toxicity, url_filter, warc)
 from itemflow.session import checkpoint_dir
 from itemflow.sources.tables import read_table
 
@@ -87,3 +88,19 @@ def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     lexicon = url_filter.learn_lexicon(pages.select(F.concat_ws(" ", title, "url").alias("text")))
     return url_filter.judge_urls(pages.select("page_id", "url"), URL_RULES, lexicon).select(
         "page_id", "host", "path", "rule", "verdict", "junk_score")
+
+
+def link_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embedding vectors at a cosine of nine tenths or more, whatever their labels."""
+    return near_vectors.link_vectors(read_table(spark, tables_dir, "embeddings"), 0.9)
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document.
+
+    The folder with both vocabularies defaults to ``TOKENIZER_DIR``.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_documents(
+        read_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "piece_bpe_32k.model"))
