@@ -10,23 +10,25 @@ keeps a step to itself and memory stays bounded.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from itemflow.session import cut_lineage, ship_package
 
 #: Pieces of a text have this many characters or a few more; so many characters are aligned at a time.
-_PIECE, _BATCH = 1000, 1_000_000
+_PIECE, _BATCH = 500, 2_000_000
 #: A table of so many token pairs is sent to every executor (some 50 MB); a larger one is joined by shuffling.
 MAX_BROADCAST_PAIRS = 1_000_000
+#: How byte-level vocabularies split a text before they merge bytes.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Neither tokenizer joins a word to the space after it, so a new token starts at such a space.
 _SPACE = re.compile(r"(?<=\w) (?=\w)")
 
@@ -41,6 +43,18 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def byte_level_encoder(definition: str) -> tiktoken.Encoding:
+    """Encoder of a byte-level BPE tokenizer, from the JSON text that describes it; special tokens are left out."""
+    definition = json.loads(definition)
+    alphabet, vocabulary = byte_level_alphabet(), definition["model"]["vocab"]
+    merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in definition["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("token ids must rise in the order of the merges")
+    special = {t["content"] for t in definition.get("added_tokens") or ()}
+    ranks = {bytes(map(alphabet.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
+    return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 def merge(ends_a: np.ndarray, ends_b: np.ndarray, first_a: np.ndarray, first_b: np.ndarray, last_a: np.ndarray,
           ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Overlaps of two token sequences in many texts, all texts in step.
@@ -85,21 +99,18 @@ class Aligner:
     """Aligns a byte-level BPE tokenizer (A) with a piece model (B) that puts a space before the text."""
 
     def __init__(self, byte_level: str, piece_model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core.
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True
+        self.a = byte_level_encoder(byte_level)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        alphabet = byte_level_alphabet()
-        tokens = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        self.bytes_a = [bytes(alphabet[c] for c in t) if alphabet.keys() >= set(t) else t.encode() for t in tokens]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
         self.cuttable = not any(re.search("[^▁]▁", p) for p in pieces)
-        self.lengths_a, self.lengths_b = (np.array([len(t) for t in found]) for found in (self.bytes_a, self.bytes_b))
+        self.lengths_a, self.lengths_b = np.zeros(self.a.n_vocab, np.int64), np.array([len(p) for p in self.bytes_b])
+        for token in self.a.token_byte_values():
+            self.lengths_a[self.a.encode_single_token(token)] = len(token)
         # Decimal ids with what follows them inside a group and at its end.
         self.text_a, self.text_b = (np.array([[f"{i}{mark}" for i in range(size)] for mark in marks], object)
-                                    for size, marks in ((len(tokens), ",|"), (len(pieces), ",;")))
+                                    for size, marks in ((self.a.n_vocab, ",|"), (len(pieces), ",;")))
 
     def pieces(self, text: str) -> Iterator[str]:
         """The text after a space, in pieces that both tokenizers treat on their own."""
@@ -130,19 +141,19 @@ class Aligner:
         """Align pieces and add what is found to their texts."""
         if not held:
             return
-        tokens_a = [e.ids for e in self.a.encode_batch([p for _, p in held], add_special_tokens=False)]
+        tokens_a = [self.a.encode_to_numpy(p, disallowed_special=()) for _, p in held]
         tokens_b = self.b.encode([p[1:] for _, p in held], num_threads=1)
         lanes = []
         for (text, piece), a, b in zip(held, tokens_a, tokens_b, strict=True):
             data = piece.encode()
-            same = (b"".join(map(self.bytes_a.__getitem__, a)) == data
-                    and b"".join(map(self.bytes_b.__getitem__, b)) == data)
+            # The byte-level tokenizer gives back all bytes or fewer.
+            same = self.lengths_a[a].sum() == len(data) and b"".join(map(self.bytes_b.__getitem__, b)) == data
             text.same_bytes &= same
             if same:
                 lanes.append((text, a, b))
         if not lanes:
             return
-        ids_a, ids_b = (np.concatenate([np.array(lane[k], np.int64) for lane in lanes]) for k in (1, 2))
+        ids_a, ids_b = (np.concatenate([np.asarray(lane[k], np.int64) for lane in lanes]) for k in (1, 2))
         last_a, last_b = (np.cumsum([len(lane[k]) for lane in lanes]) for k in (1, 2))
         first_a, first_b = np.append(0, last_a[:-1]), np.append(0, last_b[:-1])
         a, b, cut = merge(np.cumsum(self.lengths_a[ids_a]), np.cumsum(self.lengths_b[ids_b]), first_a, first_b, last_a)

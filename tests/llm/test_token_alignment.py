@@ -99,6 +99,15 @@ def test_pieces_have_the_tokens_of_the_whole_text(tokenizers):
         assert sum((tokenizers[1].encode(p[1:]) for p in pieces), []) == tokenizers[1].encode(text)
 
 
+def test_fast_encoder_equals_the_tokenizer(tokenizers):
+    with open(FILES[0], encoding="utf-8") as f:
+        encoder = token_alignment.byte_level_encoder(f.read())
+    # Every character of the basic planes next to letters, digits, marks and spaces.
+    for start in range(0, 0x20000, 0x400):
+        text = "".join(f"a{c}b {c}1{c}{c} .{c}  " for c in map(chr, range(start, start + 0x400)) if not "\ud800" <= c <= "\udfff")
+        assert encoder.encode_ordinary(text) == tokenizers[0].encode(text, add_special_tokens=False).ids, hex(start)
+
+
 def test_alphabet_is_that_of_byte_level_tokenizers():
     alphabet = token_alignment.byte_level_alphabet()
     assert len(alphabet) == 256
