@@ -51,7 +51,9 @@ def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     """Meeting points of a set: its sketch parts in its own size band and the one below.
 
     There are some parts more than the difference can touch, so similar sets agree in more than one.
-    That many parts with hardly a bit set, which would agree by chance, can be left out.
+    That many parts with the fewest bits set, which would agree by chance, can be left out. Parts with
+    equally many bits go together, so what one of two sets leaves out of their common parts is a subset
+    of what the other one does, or the reverse, and at least one common part is kept by both.
     """
     firsts = size_bands(percent)
     band = int(np.searchsorted(firsts, len(hashes), "right")) - 1
@@ -64,16 +66,19 @@ def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
         words = np.zeros(parts, np.uint64)
         filled, starts = np.unique(part, return_index=True)
         words[filled.astype(np.int64)] = np.bitwise_xor.reduceat(_ONE << (hashes & np.uint64(63)), starts)
-        sparse = np.bitwise_count(words) <= 2
-        keep = ~sparse if sparse.sum() <= spare else np.ones(parts, bool)
+        bits = np.bitwise_count(words)
+        keep = bits >= np.searchsorted(np.cumsum(np.bincount(bits)), spare, "right")
         number = np.arange(parts, dtype=np.uint64) + np.uint64(b << 40)
         keys.append(mix(words ^ mix(number + _ONE))[keep])
     return np.concatenate(keys)
 
 
 def sketch(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Parity sketch as 64-bit words; its length is a power of two that grows with the set."""
-    bits = max(64, 1 << (8 * largest_difference(len(hashes), percent)).bit_length())
+    """Parity sketch as 64-bit words; its length is a power of two that grows with the set.
+
+    Half of all bits differ between unrelated sets, some four times what similar ones may differ in.
+    """
+    bits = max(64, 1 << (4 * largest_difference(len(hashes), percent)).bit_length())
     at = hashes >> np.uint64(6) & np.uint64(bits - 1)
     odd = np.bincount(at.astype(np.int64), minlength=bits).astype(np.uint8) & 1
     return np.packbits(odd, bitorder="little").view(np.uint64)
@@ -182,7 +187,7 @@ def _meetings(points: DataFrame) -> DataFrame:
 
 
 def _candidates(meetings: DataFrame, sets: DataFrame, percent: int, spanning: bool) -> DataFrame:
-    """Distinct pairs (src, dst) of sets that meet, have different labels and may be similar."""
+    """Rows (key, src, dst): pairs of sets that meet under a key, have different labels and may be similar."""
     blocks = F.ceil(F.col("members") / _BLOCK).cast("int")
     rows = (meetings.join(sets, "set_id").withColumn("block", F.pmod(F.xxhash64("set_id"), blocks).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
@@ -193,7 +198,7 @@ def _candidates(meetings: DataFrame, sets: DataFrame, percent: int, spanning: bo
         """Pairs of one group, whose rows may have come in several batches."""
         marks, block, ids, sizes, labels = (np.concatenate(c, axis=-1) for c in list(zip(*group, strict=True))[:5])
         if labels.min() == labels.max():
-            return np.empty((2, 0), np.int64)
+            return np.empty((3, 0), np.int64)
         words = [np.frombuffer(s, np.uint64) for *_, sketches in group for s in sketches]
         length = min(map(len, words))
         matrix = np.stack([fold(w, length) for w in words])
@@ -201,7 +206,7 @@ def _candidates(meetings: DataFrame, sets: DataFrame, percent: int, spanning: bo
         a, b = np.flatnonzero(one), np.flatnonzero(one if marks[1, 0] == marks[2, 0] else ~one)
         found = near_pairs(matrix[a], matrix[b], (sizes[a], sizes[b]), (labels[a], labels[b]), percent, spanning)
         i, j = np.array(found, np.int64).reshape(-1, 2).T
-        return np.sort([ids[a[i]], ids[b[j]]], axis=0)
+        return np.vstack([np.full(len(i), marks[0, 0]), np.sort([ids[a[i]], ids[b[j]]], axis=0)])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come sorted, so a group ends where its key changes.
@@ -219,25 +224,26 @@ def _candidates(meetings: DataFrame, sets: DataFrame, percent: int, spanning: bo
                 part = slice(start, end)
                 held.append((marks[:, part], block[part], ids[part], sizes[part], labels[part], sketches[part]))
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], ["src", "dst"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], names)
         if held:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs(held)], ["src", "dst"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs(held)], names)
 
-    group = ["key", "b1", "b2"]
+    group, names = ["key", "b1", "b2"], ["key", "src", "dst"]
     return (rows.repartition(*group).sortWithinPartitions(*group)
-            .mapInArrow(compare, "src long, dst long").distinct())
+            .mapInArrow(compare, ", ".join(f"{c} long" for c in names)))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs that are similar, by their shingles."""
-    pairs = cut_lineage(pairs)
     wanted = pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct()
 
-    @F.udf("binary")
-    def shingles(text: str | None, set_id: int) -> bytes | None:
-        """The set, unless it belongs to another text of the same id."""
-        found = shingle_hashes((text or "").encode("utf-8", "surrogatepass"), width).tobytes()
-        return found if _signed(xxhash.xxh3_64_intdigest(found)) == set_id else None
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sets, without those that belong to another text of the same id."""
+        for batch in batches:
+            for text, set_id in zip(batch["text"].cast(pa.binary()), batch["set_id"], strict=True):
+                found = shingle_hashes(text.as_py(), width).tobytes()
+                if _signed(xxhash.xxh3_64_intdigest(found)) == set_id.as_py():
+                    yield pa.RecordBatch.from_arrays([pa.array([set_id.as_py()]), pa.array([found])], ["set_id", "shingles"])
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -249,8 +255,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, pe
         return a.combine(b, test).astype(bool)
 
     texts = docs.join(cut_lineage(sets.join(wanted, "set_id").select("set_id", F.col("first").alias("doc_id"))), "doc_id")
-    known = cut_lineage(texts.select("set_id", shingles("text", "set_id").alias("shingles"))
-                        .where("shingles is not null").dropDuplicates(["set_id"]))
+    known = cut_lineage(texts.select("set_id", "text").mapInArrow(shingles, "set_id long, shingles binary")
+                        .dropDuplicates(["set_id"]))
     return (pairs.join(known.withColumnsRenamed({"set_id": "src", "shingles": "a"}), "src")
             .join(known.withColumnsRenamed({"set_id": "dst", "shingles": "b"}), "dst")
             .where(similar("a", "b")).select("src", "dst"))
@@ -272,9 +278,14 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, text_ids:
         F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
     meetings = _meetings(_meeting_points(docs, width, percent))
     labelled, links = sets.withColumn("label", F.col("set_id")), None
-    # First what connects the candidates, closest pairs first; then every pair that is still apart.
-    for spanning in (True, False):
-        found = cut_lineage(_verified(_candidates(meetings, labelled, percent, spanning), docs, sets, width, percent))
+    # A few meeting points connect the copies of large groups, so that all others need not report them
+    # again. Then what connects the remaining candidates, closest pairs first; then every pair still apart.
+    for spanning, groups in ((True, meetings.where("key % 16 = 0")), (True, meetings), (False, None)):
+        if groups is None:  # Where no pair came near, or only two sets met, there is nothing left to find.
+            groups = meetings.where("members > 2").join(met.select("key").distinct(), "key", "left_semi")
+        met = cut_lineage(_candidates(groups, labelled, percent, spanning))
+        pairs = cut_lineage(met.select("src", "dst").distinct())
+        found = cut_lineage(_verified(pairs, docs, sets, width, percent))
         links = found if links is None else links.unionByName(found)
         labels = cut_lineage(connected_components(sets.select(F.col("set_id").alias("id")), links))
         labelled = sets.join(labels.withColumnsRenamed({"id": "set_id", "component": "label"}), "set_id")
