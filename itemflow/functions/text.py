@@ -37,6 +37,28 @@ def item_lines(text: Column) -> Column:
     return F.transform(kept, lambda line: F.substring(line, 7, 1 << 30))
 
 
+def billed_items(text: Column) -> Column:
+    """What each item of a text is billed at: ``quantity`` and unit ``price`` from the line after it, or nulls.
+
+    That line reads ``qty <whole number> x <price> EUR`` after its indent, the price with two decimals.
+    """
+    lines = F.split(text, "\n", -1)
+    detail = r"^ +qty (\d+) x (\d+\.\d\d) EUR$"
+    paired = F.transform(lines, lambda line, i: F.struct(line.alias("line"), F.coalesce(F.get(lines, i + 1), F.lit("")).alias("next")))
+
+    def billed(line: Column) -> Column:
+        quantity, price = (F.nullif(F.regexp_extract(line["next"], detail, k), F.lit("")) for k in (1, 2))
+        return F.struct(quantity.try_cast("long").alias("quantity"), price.try_cast("decimal(18,2)").alias("price"))
+
+    return F.transform(F.filter(paired, lambda line: line["line"].startswith("ITEM: ")), billed)
+
+
+def header_value(text: Column, name: str) -> Column:
+    """The rest of the first line that starts with ``<name>: ``, or null."""
+    found = F.filter(F.split(text, "\n", -1), lambda line: line.startswith(f"{name}: "))
+    return F.substring(F.get(found, F.lit(0)), len(name) + 3, 1 << 30)
+
+
 def request_items(request: Column) -> Column:
     """Items listed in a naming request: the rest of each line starting with '- '."""
     lines = F.split(request, "\n", -1)

@@ -14,27 +14,36 @@ from itemflow.plans.pipeline import BatchResult, run_batch
 from itemflow.sources.store import IntakeStore
 
 
-def recorded_names(model_replies: DataFrame) -> DataFrame:
-    """Name lookup from recorded naming calls: each file's last successful reply."""
+def recorded_names(model_replies: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Name lookup from recorded naming calls: each file's last successful reply.
+
+    With ``files``, only calls made for them are looked at.
+    """
+    if files is not None:
+        model_replies = model_replies.join(files.select(F.col("path").alias("file_path")), "file_path", "left_semi")
     return name_table(final_calls(model_replies, MAPPINGS))
 
 
 def run_intake_batch(spark: SparkSession, tables_dir: str, files: DataFrame, batch_id: int, state_dir: str,
                      batch_time: datetime | None = None, threshold: float = config.DEFAULT_THRESHOLD,
-                     namer=None, skip_empty: bool = False) -> tuple[BatchResult, IntakeStore]:
+                     namer=None, skip_empty: bool = False, item_vectors: DataFrame | None = None,
+                     seeded: bool = True) -> tuple[BatchResult, IntakeStore]:
     """Run one batch against the seed tables plus earlier batches of ``state_dir`` and store it.
 
+    ``item_vectors`` replaces the stored vector cache. Without ``seeded``, the catalog and the item table
+    hold what earlier batches wrote and nothing else.
     The result's ``written`` has the number of rows written to each table. With ``skip_empty``, a batch
     without item rows writes nothing, and ``written`` stays None.
     """
     t = Tables(spark, tables_dir)
-    store = IntakeStore(spark, state_dir, seed_catalog=t.catalog_entries, seed_items=t.invoice_items)
+    store = (IntakeStore(spark, state_dir, seed_catalog=t.catalog_entries, seed_items=t.invoice_items) if seeded
+             else IntakeStore(spark, state_dir))
     if batch_time is None:
         batch_time = newest_file_time(files)
     offsets = store.offsets(batch_id)
     result = run_batch(files, store.catalog(before=batch_id), None,
-                       namer if namer is not None else recorded_names(t.model_replies),
-                       item_vectors=t.item_vectors, batch_time=batch_time, threshold=threshold, offsets=offsets)
+                       namer if namer is not None else recorded_names(t.model_replies, files),
+                       item_vectors=t.item_vectors if item_vectors is None else item_vectors, batch_time=batch_time, threshold=threshold, offsets=offsets)
     if not (skip_empty and result.resolved.isEmpty()):
         result.written = store.write_batch(batch_id, result.rows, result.additions, result.metrics, offsets)
     return result, store
@@ -78,6 +87,18 @@ def process_invoice_batch(spark: SparkSession, tables_dir: str, batch_start: dat
     return spark.read.parquet(store.path("invoice_items", batch_id))
 
 
+def first_run_invoices(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                       batch_time: datetime | None = None) -> DataFrame:
+    """The whole landing folder as the first batch of a fresh installation, whose tables do not exist yet.
+
+    Creates the item table and a catalog in ``state_dir`` that holds what these files taught it.
+    """
+    state_dir = fresh_state_dir(spark, state_dir, "first-run")
+    files = Tables(spark, tables_dir).landing_files
+    _, store = run_intake_batch(spark, tables_dir, files, 0, state_dir, batch_time, seeded=False)
+    return store.items()
+
+
 def write_invoice_items(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The item table after appending the backfill's rows (created when absent)."""
     _, store = backfill(spark, tables_dir, state_dir)

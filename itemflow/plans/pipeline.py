@@ -60,10 +60,14 @@ def prepare_batch(files: DataFrame, item_vectors: DataFrame | None = None, cache
     return PreparedBatch(scanned, texts, items, cached, status, occurrences)
 
 
-def item_rows(resolved: DataFrame, start_id: int, batch_time: datetime | None) -> DataFrame:
-    """Resolved occurrences shaped as the item table, with consecutive IDs from ``start_id``."""
+def item_rows(resolved: DataFrame, start_id: int, batch_time: datetime | None, keep: tuple = ()) -> DataFrame:
+    """Resolved occurrences shaped as the item table, with consecutive IDs from ``start_id``.
+
+    ``keep`` names further columns of the occurrences to return.
+    """
     numbered = assign_row_ids(resolved, start_id)
     return numbered.select(
+        *keep,
         "ID", paths.base_name(F.col("path")).alias("FILE_NAME"), ingestion_time(batch_time).alias("INGESTION_TIME"),
         F.col("raw_item").alias("RAW_ITEM_DESCRIPTION"), F.col("processed_item").alias("PROCESSED_ITEM_DESCRIPTION"),
         F.col("method").alias("EXTRACTION_METHOD"))

@@ -34,17 +34,13 @@ def empty(spark: SparkSession, table: str) -> DataFrame:
 def load_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Stored catalog entries, typed; a missing store is an empty catalog.
 
-    Fails when vectors are null or of more than one length: such a catalog cannot be matched.
+    A catalog with faults is refused: matching against it would repeat rows or name them wrongly.
     """
     if not _exists(spark, path):
         return empty(spark, CATALOG)
-    df = spark.read.parquet(path)
-    cat = df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.CATALOG.fields])
-    check = cat.agg(F.count_if(F.col("embedding").isNull()).alias("nulls"),
-                    F.countDistinct(F.size("embedding")).alias("dims")).first()
-    if check["nulls"] or check["dims"] > 1:
-        raise ValueError(f"catalog at {path} has null vectors or mixed vector lengths")
-    return cat
+    catalog = spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schemas.CATALOG.fields])
+    require_clean(catalog)
+    return catalog
 
 
 class IntakeStore:
@@ -90,6 +86,15 @@ class IntakeStore:
     def metrics(self, before: int | None = None) -> DataFrame:
         return self._batches(METRICS, before)
 
+    def file_status(self) -> DataFrame:
+        """The latest metrics row of every file that a batch has seen, with the ``batch_id`` it comes from."""
+        base = self.path(METRICS)
+        if not _exists(self.spark, base):
+            return empty(self.spark, METRICS).withColumn("batch_id", F.lit(None).cast("int"))
+        seen = self.spark.read.option("basePath", base).parquet(base)
+        last = seen.groupBy("file_path").agg(F.max_by(F.struct(*seen.columns), "batch_id").alias("last"))
+        return last.select("last.*")
+
     def completed_batches(self) -> list[int]:
         base = self.path(METRICS)
         if not _exists(self.spark, base):

@@ -4,6 +4,12 @@ Each micro-batch ``n`` reads the catalog and item table left by the seed and by
 ``n``, and overwrites its own ``batch_id=n`` folders (catalog additions, then rows, then metrics).
 The stream's checkpoint replays an unfinished batch with the same id, so a crash between the
 writes leaves one copy of the batch's output and the same IDs.
+
+The source hands out files by modification time, and a full micro-batch may end between files of one
+time. Those with its newest time are therefore held back, bytes included, in ``held/`` and taken by the
+next micro-batch together with the rest of their time, so that the order of files, and with it IDs and
+names, does not depend on where micro-batches end. What is held when the stream stops is taken by a
+closing batch. Stream batch ``n`` has number ``2n`` in the state folder, its closing batch ``2n + 1``.
 """
 
 from __future__ import annotations
@@ -12,11 +18,14 @@ import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from itemflow import config, schemas
 from itemflow.plans.pipeline import run_batch
-from itemflow.sources.store import IntakeStore, _exists
+from itemflow.sources.store import CATALOG, IntakeStore, _exists
+
+HELD = "held"
 
 
 def read_landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
@@ -67,6 +76,44 @@ class InvoiceStream:
 
     def process(self, files: DataFrame, batch_id: int) -> None:
         """One micro-batch; an empty one writes nothing."""
+        if files.isEmpty():
+            return
+        number, taken = 2 * batch_id, files.unionByName(self._held(2 * batch_id))
+        newest = None
+        if self.max_files_per_trigger:
+            count, newest = files.agg(F.count("*"), F.max("modificationTime")).first()
+            newest = newest if count >= self.max_files_per_trigger else None  # else no file was left behind
+        later = F.lit(False) if newest is None else F.col("modificationTime") == F.lit(newest)
+        taken.where(later).write.mode("overwrite").parquet(self.store.path(HELD, number))
+        self._store_files(taken.where(~later), number)
+
+    def close(self) -> None:
+        """Take the files that are still held back; call it when the stream has stopped."""
+        last = self._last_held()
+        if last is None or last % 2:
+            return
+        held = self._held(last + 1)
+        if not held.isEmpty():
+            self._store_files(held, last + 1)
+            held.limit(0).write.mode("overwrite").parquet(self.store.path(HELD, last + 1))
+
+    def _last_held(self, before: int | None = None) -> int | None:
+        """Number of the latest batch below ``before`` that noted which files it held back."""
+        base = self.store.path(HELD)
+        if not _exists(self.spark, base):
+            return None
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+        found = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+        numbers = [int(f.getPath().getName().removeprefix("batch_id=")) for f in found]
+        return max((n for n in numbers if before is None or n < before), default=None)
+
+    def _held(self, before: int) -> DataFrame:
+        last = self._last_held(before)
+        if last is None:
+            return self.spark.createDataFrame([], schemas.LANDING_FILES)
+        return self.spark.read.schema(schemas.LANDING_FILES).parquet(self.store.path(HELD, last))
+
+    def _store_files(self, files: DataFrame, batch_id: int) -> None:
         if files.isEmpty():
             return
         started = datetime.now()
@@ -82,6 +129,9 @@ class InvoiceStream:
         """Start the stream; without ``trigger_seconds`` it drains what is there and stops."""
         if not _exists(self.spark, self.checkpoint) and self.store.completed_batches():
             raise RuntimeError("state folder holds batches of another checkpoint; use a new state folder")
+        last = self._last_held()
+        if last is not None and last % 2 == 0 and _exists(self.spark, self.store.path(CATALOG, last + 1)):
+            self.close()  # It was cut short.
         stream = read_landing_stream(self.spark, self.landing_dir, self.max_files_per_trigger, self.max_file_age,
                                      self.archive_dir)
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
@@ -92,3 +142,4 @@ class InvoiceStream:
     def run_available(self) -> None:
         """Process every file present now, then stop."""
         self.start().awaitTermination()
+        self.close()

@@ -148,10 +148,10 @@ def distance(a, b):
     return round(float(np.sum(d * d)), 6)
 
 
-def run(d: str, threshold=0.9, files=None, catalog=None, start_id=None):
+def run(d: str, threshold=0.9, files=None, catalog=None, start_id=None, vectors=None):
     """Backfill by the serial rule. Returns (rows, statuses, final catalog list)."""
     lf = load(d, "landing_files") if files is None else files
-    vec = cached_vectors(load(d, "item_vectors"))
+    vec = cached_vectors(load(d, "item_vectors") if vectors is None else vectors)
     cat = load(d, "catalog_entries") if catalog is None else catalog
     items_tbl = load(d, "invoice_items")
     names = {p: dict(parse_mappings(r.reply)) for p, r in final_mappings(load(d, "model_replies")).items()}

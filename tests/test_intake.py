@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 import serial_model
 from conftest import data_dir
+from itemflow import schemas
 from itemflow.plans import intake
 from itemflow.plans.common import Tables
+from itemflow.sources.store import IntakeStore
 from itemflow.streaming.intake import InvoiceStream
 
 
@@ -133,6 +135,43 @@ def test_stream_with_restart_equals_backfill(spark, scratch_dir, monkeypatch):
     assert statuses["notes.txt"] == "not_monitored" and ".hidden.pdf" not in statuses
 
 
+def test_files_of_equal_time_keep_their_order_over_micro_batches(spark, scratch_dir):
+    # Made-up invoices: nine files of three times, each with an item of its own and one that all share.
+    landing = os.path.join(scratch_dir, "landing")
+    t0 = dt.datetime(2026, 3, 1).timestamp()
+    write_folder(landing, [(f"v{i % 2}/inv{i}.pdf", f"PDF\nITEM: shared\nITEM: own {i}".encode(), t0 + i % 3) for i in range(9)])
+    names = ["shared", *(f"own {i}" for i in range(9))]
+    vectors = spark.createDataFrame(
+        [(n, "embed-v2", [float(10 * i)] + [0.0] * 63, dt.datetime(2026, 1, 1)) for i, n in enumerate(names)], schemas.ITEM_VECTORS)
+    replies = spark.createDataFrame([], "file_path string, raw_item string, processed_item string")
+
+    def run(label, limit, restarts=0):
+        stream = InvoiceStream(spark, landing, os.path.join(scratch_dir, label), spark.createDataFrame([], schemas.CATALOG),
+                               spark.createDataFrame([], schemas.INVOICE_ITEMS), vectors, replies, max_files_per_trigger=limit)
+        for _ in range(restarts + 1):
+            stream.run_available()
+        return rows_of(stream.store.items()), sorted(r.entry_id for r in stream.store.catalog().collect())
+
+    whole = run("whole", None)
+    assert [r[0] for r in whole[0]] == list(range(1, 19)) and len(whole[1]) == 10
+    assert run("single", 1) == whole
+    assert run("pairs", 2, restarts=1) == whole
+
+
+def test_first_run_starts_without_tables(spark, scratch_dir):
+    d = data_dir("sf0.001")
+    when = dt.datetime(2027, 1, 1, 12, 0)
+    ref, _, entries = serial_model.run(d, catalog=serial_model.load(d, "catalog_entries").head(0), start_id=1)
+    state = os.path.join(scratch_dir, "state")
+    for _ in range(2):
+        got = intake.first_run_invoices(spark, d, state, when)
+        assert rows_of(got) == serial_rows(ref)
+    assert got.select("INGESTION_TIME").distinct().first()[0] == when
+    catalog = IntakeStore(spark, state).catalog().orderBy("entry_id").collect()
+    assert [(r.entry_id, r.processed_item_name) for r in catalog] == [(i, name) for i, name, _ in entries]
+    assert [list(r.embedding) for r in catalog] == [v.tolist() for _, _, v in entries]
+
+
 def test_result_does_not_depend_on_partitioning(spark, scratch_dir):
     d = data_dir("sf0.001")
     when = dt.datetime(2027, 1, 1, 12, 0)
