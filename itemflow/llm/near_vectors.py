@@ -6,8 +6,9 @@ carries the length of its own rounding error, which bounds how far a product can
 pairs possibly above the threshold are computed again in double precision. Pairs never leave their task:
 it returns how many links each vector has and the few links that connect the same vectors.
 
-The cells are the only approximation. With ``PIVOTS_EACH`` pivots for each vector, more than 99 in 100
-pairs at a cosine of 0.9 share a cell, and more of the closer ones. No link is ever wrong.
+The cells are the only approximation. Of pairs at a cosine of exactly 0.9, 99 in 100 share a cell with a
+thousand pivots, and more of the closer ones; the share falls slowly as pivots are added for larger tables.
+No link is ever wrong.
 """
 
 from __future__ import annotations
