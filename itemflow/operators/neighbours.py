@@ -67,20 +67,28 @@ def _exact(q: np.ndarray, c: np.ndarray, qi: np.ndarray, ci: np.ndarray) -> np.n
     return np.round(distance, DISTANCE_DECIMALS)
 
 
-def nearest_kernel(q: np.ndarray, ids: np.ndarray, c: np.ndarray):
-    """Best (entry id, rounded distance) per query row, ties to the lowest id."""
+def nearest_kernel(q: np.ndarray, ids: np.ndarray, c: np.ndarray, q_groups=None, c_groups=None):
+    """Best (entry id, rounded distance) per query row, ties to the lowest id; id -1 if there is none.
+
+    With groups, a query row does not see the candidates of its own group.
+    """
     n = q.shape[0]
     best_id = np.full(n, -1, dtype=np.int64)
     best_d = np.full(n, np.inf)
     if n == 0 or c.shape[0] == 0:
         return best_id, best_d
+    if q_groups is not None:
+        codes = pd.factorize(np.concatenate([q_groups, c_groups]))[0]
+        q_groups, c_groups = codes[:n], codes[n:]
     cn = (c * c).sum(1)
     step = max(1, _CHUNK_CELLS // max(1, c.shape[0]))
     for s in range(0, n, step):
         qs = q[s:s + step]
         bound = (qs * qs).sum(1)[:, None] + cn[None, :] - 2.0 * (qs @ c.T)
+        if q_groups is not None:
+            bound[q_groups[s:s + step, None] == c_groups[None, :]] = np.inf
         lo = bound.min(1)
-        qi, ci = np.nonzero(bound <= lo[:, None] + _BAND)
+        qi, ci = np.nonzero((bound <= lo[:, None] + _BAND) & (bound < np.inf))
         d = _exact(qs, c, qi, ci)
         order = np.lexsort((ids[ci], d, qi))
         qi, ci, d = qi[order], ci[order], d[order]
@@ -131,16 +139,20 @@ def _common_dimension(*lengths: set) -> int | None:
 def nearest_entry(queries: DataFrame, catalog: DataFrame, key_cols: list[str],
                   broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
                   query_block_rows: int = QUERY_BLOCK_ROWS,
-                  candidate_block_rows: int = CANDIDATE_BLOCK_ROWS) -> DataFrame:
+                  candidate_block_rows: int = CANDIDATE_BLOCK_ROWS, other_than: str | None = None) -> DataFrame:
     """For every query row (``key_cols`` + ``embedding``) the nearest ``catalog`` row.
 
+    ``other_than`` names a column of both sides whose value has to differ between a row and its nearest entry;
+    query rows that no entry differs from are left out.
+
     ``catalog`` has ``entry_id`` and ``embedding``. Returns ``key_cols`` + ``entry_id`` +
     ``distance``; both are null when the catalog is empty. Fails on a dimension mismatch.
     """
     spark = queries.sparkSession
-    queries = queries.select(*key_cols, "embedding").where(F.col("embedding").isNotNull())
+    group = [] if other_than is None else [F.col(other_than).alias("_group")]
+    queries = queries.select(*key_cols, "embedding", *group).where(F.col("embedding").isNotNull())
     # An entry without a vector cannot be anyone's nearest entry.
-    catalog = catalog.select(F.col("entry_id").cast("long"), "embedding").where(F.col("embedding").isNotNull())
+    catalog = catalog.select(F.col("entry_id").cast("long"), "embedding", *group).where(F.col("embedding").isNotNull())
     if not catalog.where(~vectors.finite_elements(F.col("embedding"))).isEmpty():
         raise NonFiniteVector("catalog entries have vectors that are not finite; run check_catalog_consistency")
     n_q, q_lengths = _profile(queries)
@@ -152,21 +164,27 @@ def nearest_entry(queries: DataFrame, catalog: DataFrame, key_cols: list[str],
     if n_cat == 0:
         return queries.select(*key_cols, F.lit(None).cast("long").alias("entry_id"),
                               F.lit(None).cast("double").alias("distance"))
+    grouped = other_than is not None
+
+    def groups(side):
+        return side["_group"].to_numpy(dtype=object) if grouped else None
+
     ship_package(spark)
     if n_cat * (dim or 1) * 12 <= broadcast_limit_bytes:
         rows = catalog.collect()
         ids = np.array([r["entry_id"] for r in rows], dtype=np.int64)
         mat = _matrix([r["embedding"] for r in rows])
-        shared = spark.sparkContext.broadcast((ids, mat))
+        own = np.array([r["_group"] for r in rows], dtype=object) if grouped else None
+        shared = spark.sparkContext.broadcast((ids, mat, own))
 
         def scan(batches):
-            c_ids, c_mat = shared.value
+            c_ids, c_mat, c_groups = shared.value
             for pdf in batches:
-                best_id, best_d = nearest_kernel(_matrix(pdf["embedding"].tolist()), c_ids, c_mat)
+                best_id, best_d = nearest_kernel(_matrix(pdf["embedding"].tolist()), c_ids, c_mat, groups(pdf), c_groups)
                 out = pdf[key_cols].copy()
                 out["entry_id"] = pd.array(best_id, dtype="Int64")
                 out["distance"] = best_d
-                yield out
+                yield out[best_id >= 0] if grouped else out
 
         return queries.mapInPandas(scan, out_schema)
 
@@ -180,7 +198,7 @@ def nearest_entry(queries: DataFrame, catalog: DataFrame, key_cols: list[str],
     def block(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
         best_id, best_d = nearest_kernel(_matrix(lp["embedding"].tolist()),
                                          rp["entry_id"].to_numpy(dtype=np.int64),
-                                         _matrix(rp["embedding"].tolist()))
+                                         _matrix(rp["embedding"].tolist()), groups(lp), groups(rp))
         out = lp[key_cols].copy()
         out["entry_id"] = pd.array(np.where(best_id >= 0, best_id, 0), dtype="Int64")
         out.loc[best_id < 0, "entry_id"] = pd.NA

@@ -26,6 +26,9 @@ from itemflow.plans.pipeline import run_batch
 from itemflow.sources.store import CATALOG, IntakeStore, _exists
 
 HELD = "held"
+LINES = "lines"
+
+_LINES_SCHEMA = "path string, item_pos int, raw_item string, method string, processed_item string, batch_id int"
 
 
 def read_landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
@@ -123,8 +126,17 @@ class InvoiceStream:
                            item_vectors=self.item_vectors, batch_time=started, threshold=self.threshold,
                            pdf_reader=self.pdf_reader, image_reader=self.image_reader,
                            items_from=self.items_from, cache_from=self.cache_from, offsets=offsets)
+        result.resolved.select("path", "item_pos", "raw_item", "method", "processed_item").write.mode(
+            "overwrite").parquet(store.path(LINES, batch_id))
         store.write_batch(batch_id, result.rows, result.additions, result.metrics, offsets)
 
+    def lines(self) -> DataFrame:
+        """Every invoice line taken so far, with its file, position, name and how it was named."""
+        base = self.store.path(LINES)
+        if not _exists(self.spark, base):
+            return self.spark.createDataFrame([], _LINES_SCHEMA).drop("batch_id")
+        return self.spark.read.schema(_LINES_SCHEMA).parquet(base).drop("batch_id")
+
     def start(self, trigger_seconds: float | None = None) -> StreamingQuery:
         """Start the stream; without ``trigger_seconds`` it drains what is there and stops."""
         if not _exists(self.spark, self.checkpoint) and self.store.completed_batches():
