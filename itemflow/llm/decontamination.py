@@ -16,14 +16,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.session import ship_package
+from itemflow.session import cut_lineage, ship_package
 
 #: Bytes of a q-gram; eight fit one machine word.
 _Q = 8
 #: Edits allowed for each ten bytes of an item.
 _EDITS_IN_TEN = 1
-#: Items shorter than this, in bytes, say too little to tell a leak from ordinary text.
-MIN_ITEM_BYTES = 40
+#: Items shorter than this, in bytes, are found only unchanged and between spaces.
+SHORT_ITEM_BYTES = 40
 #: Benchmark text that tasks hold at a time; larger benchmarks are searched for in several passes.
 _BLOCK_BYTES = 2 ** 23
 _FILTER_BITS = 20
@@ -74,9 +74,11 @@ class LeakFinder:
     """Searches texts for items (item_id, normalized text)."""
 
     def __init__(self, items: Sequence[tuple[int, bytes]]):
-        self.items = [(i, text) for i, text in items if len(text) >= MIN_ITEM_BYTES]
+        self.items = [(i, text) for i, text in items if len(text) >= _Q]
+        # Items without a q-gram would be found in most texts; they count where they are the whole text.
+        self.tiny = [(i, text) for i, text in items if 0 < len(text) < _Q]
         lengths = np.array([len(text) for _, text in self.items], np.int64)
-        self.budget = lengths * _EDITS_IN_TEN // 10
+        self.budget = np.where(lengths < SHORT_ITEM_BYTES, 0, lengths * _EDITS_IN_TEN // 10)
         # Each edit destroys at most q of the q-grams.
         self.needed = np.maximum(lengths - _Q + 1 - _Q * self.budget, 1)
         grams = [_grams(text) for _, text in self.items]
@@ -114,10 +116,14 @@ class LeakFinder:
 
     def find(self, text: bytes) -> list[Leak]:
         """Every item in the text, once, with the fewest edits."""
-        best: dict[int, int] = {}
+        best = {item_id: 0 for item_id, wanted in self.tiny if wanted == text}
         if self.items:
             for item, band in zip(*(x.tolist() for x in self._regions(text)), strict=True):
                 item_id, wanted = self.items[item]
+                if len(wanted) < SHORT_ITEM_BYTES:
+                    if b" %b " % wanted in b" %b " % text:
+                        best[item_id] = 0
+                    continue
                 width = int(self.budget[item]) + 1
                 start, end = band * width - width, (band + 2) * width + len(wanted) + width
                 edits = passage_edits(wanted, text[max(start, 0):end], width - 1)
@@ -130,19 +136,23 @@ def add_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", output:
     """Add the benchmark items (item_id, text) that each whole text contains, as (item_id, edits) structs.
 
     Up to a tenth of an item's bytes may differ; case and the amount of white space don't count. Null
-    and empty texts contain nothing. Items that are null or shorter than ``MIN_ITEM_BYTES`` are not
-    searched for. A column already named ``output`` is replaced.
+    and empty texts contain nothing. Items shorter than ``SHORT_ITEM_BYTES`` have to occur unchanged between
+    spaces, and those under eight bytes have to be the whole text. Null and blank items are in no text. A column
+    already named ``output`` is replaced.
     """
     ship_package(docs.sparkSession)
     benchmark = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // _BLOCK_BYTES + 1
-    found = F.array().cast("array<struct<item_id:long,edits:int>>")
+    found = f"{output} so far"
+    docs = docs.withColumn(found, F.array().cast("array<struct<item_id:long,edits:int>>"))
     for block in range(blocks):
+        if block:
+            docs = cut_lineage(docs)  # The driver holds one block of the benchmark at a time.
         mine = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         items = [(r["item_id"], normalize(r["text"])) for r in mine]
-        found = F.concat(found, _search(items)(F.col(text)))
-    return docs.withColumn(output, found)
+        docs = docs.withColumn(found, F.concat(found, _search(items)(F.col(text))))
+    return docs.withColumn(output, F.col(found)).drop(found)
 
 
 def _search(items: list[tuple[int, bytes]]):

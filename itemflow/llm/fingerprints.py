@@ -4,9 +4,9 @@ A fingerprint keeps every shingle hash below a fixed fraction of the hash range,
 the text's. Two fingerprints therefore compare like the texts themselves, also when one text is a
 small part of the other, and the fingerprint of joined shingle sets is the union of their fingerprints.
 
-By default all hashes are kept, and comparisons are exact but for equal hashes of different shingles. A
-smaller fraction f saves room at the cost of short texts: a likeness j of two texts with n shingles
-between them has a standard error of about sqrt(j (1 - j) / (f n)), and is often 0 where f n is below 10.
+The fraction f is the same for all texts, half of all hashes by default. A likeness j of two texts with n
+shingles between them has a standard error of about sqrt(j (1 - j) (1 - f) / (f n)): 0.05 for a likeness of a
+half and 100 shingles, but 0.16 for ten, so a low likeness of very short texts often comes out as 0.
 Everything is built from DataFrame functions.
 """
 
@@ -20,7 +20,7 @@ _BITS = 40
 _DIGITS = _BITS // 4
 
 
-def add_fingerprint(docs: DataFrame, text: str, output: str, width: int = 5, fraction: float = 1) -> DataFrame:
+def add_fingerprint(docs: DataFrame, text: str, output: str, width: int = 5, fraction: float = 0.5) -> DataFrame:
     """Add column ``output``: the sorted hashes below ``fraction`` of the range, as an array of longs.
 
     Shingles are ``width`` words; a text with fewer words is one shingle. If no hash is below the

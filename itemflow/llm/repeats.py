@@ -259,7 +259,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select(text.alias("text"), F.xxhash64(text).alias("key"))
-    spans = cut_lineage(repeated_spans(keyed, length)).withColumnsRenamed({"key": "_key", "spans": "_spans"})
+    spans = cut_lineage(repeated_spans(keyed, length)).withColumnsRenamed({"key": "removed key", "spans": "removed spans"})
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -277,7 +277,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             rows.append((rest, len(data), len(data) - len(rest), runs))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    return (docs.join(spans, F.xxhash64(text) == F.col("_key"), "left")
-            .withColumn("_cut", cut(text, "_spans"))
-            .withColumns({c: F.col(f"_cut.{c}") for c in ("kept", "n_bytes", "n_removed", "n_spans")})
-            .drop("_key", "_spans", "_cut"))
+    return (docs.join(spans, F.xxhash64(text) == F.col("removed key"), "left")
+            .withColumn("removed cut", cut(text, "removed spans"))
+            .withColumns({c: F.col(f"`removed cut`.{c}") for c in ("kept", "n_bytes", "n_removed", "n_spans")})
+            .drop("removed key", "removed spans", "removed cut"))

@@ -1,8 +1,8 @@
 """Web archives of Zstandard frames.
 
 A ``.warc.zst`` archive starts with a skippable frame that holds a compression dictionary; every record
-is a frame of its own, so a reader can start at any of them. Spark's text writer puts the frames into
-files: with an empty skippable frame as its line separator, what it writes is a valid archive, and
+is a frame of its own, so a reader can start at any of them. Spark's text writer puts each archive into a
+file: with an empty skippable frame as its line separator, what it writes is a valid archive, and
 committing, retries and remote storage work as for any other output.
 """
 
@@ -27,8 +27,8 @@ _FRAME = struct.pack("<I", 0xFD2FB528)
 
 #: Payloads from this many bytes on are stored once.
 MIN_SHARED_BYTES = 100
-#: Rows of an archive file, the dictionary included.
-FILE_ROWS = 5000
+#: Compressed bytes after which an archive file ends; a longer record has a file of its own.
+FILE_BYTES = 2 ** 25
 #: Pages, and characters of each, that the compression dictionary is made from.
 _SAMPLE_PAGES, _SAMPLE_CHARS, _DICTIONARY_BYTES = 300, 20_000, 32_768
 
@@ -125,7 +125,7 @@ def read_frames(archive: bytes, chunk: int = 16_384) -> Iterator[Record]:
         yield decode_record(b"".join(parts)) if frame.eof else Record(problem="frame ends early")
 
 
-def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z") -> None:
+def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z", file_bytes: int = FILE_BYTES) -> None:
     """Write a record for each page (page_id, url, html) into archive files in a new ``folder``.
 
     Of pages with the same payload of ``MIN_SHARED_BYTES`` or more, the one with the smallest page_id is
@@ -146,23 +146,24 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         options = {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}
-        writer, rows = zstandard.ZstdCompressor(**options), 0
+        writer, frames, size = zstandard.ZstdCompressor(**options), [leader], 0
         for batch in batches:
-            frames = []
             for page, url, payload, digest, first in batch.itertuples(index=False):
-                if rows % FILE_ROWS == 0:
-                    frames.append(leader)
-                    rows += 1
-                frames.append(writer.compress(encode_record(
-                    f"urn:page:{page or ''}", url, payload, digest, first and f"urn:page:{first}", date)))
-                rows += 1
-            yield pd.DataFrame({"frame": frames})
+                frame = writer.compress(encode_record(
+                    f"urn:page:{page or ''}", url, payload, digest, first and f"urn:page:{first}", date))
+                if size and size + len(frame) > file_bytes:
+                    yield pd.DataFrame({"archive": [b"".join(frames)]})
+                    frames, size = [leader], 0
+                frames.append(frame)
+                size += len(frame)
+        if size:
+            yield pd.DataFrame({"archive": [b"".join(frames)]})
 
     first = F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
     (pages.join(copies, F.col("digest") == F.col("shared"), "left")
      .select(F.col("page_id").cast("string"), "url", "payload", "digest", first.cast("string"))
-     .mapInPandas(encode, "frame binary").select(F.col("frame").cast("string"))
-     .write.option("lineSep", _SEPARATOR.decode("latin-1")).option("maxRecordsPerFile", FILE_ROWS)
+     .mapInPandas(encode, "archive binary").select(F.col("archive").cast("string"))
+     .write.option("lineSep", _SEPARATOR.decode("latin-1")).option("maxRecordsPerFile", 1)
      .option("compression", "none").text(folder))
 
 

@@ -68,13 +68,18 @@ def test_fingerprints_estimate_likeness(spark):
     assert found[6] == found[7] != []
 
 
-def test_likeness_of_short_texts_is_exact(spark):
+def test_likeness_is_exact_with_all_hashes(spark):
     # Of eight shingles each, two texts share four.
     pairs = [(" ".join(f"{i}w{j}" for j in range(12)), " ".join(f"{i}w{j}" for j in range(4, 16))) for i in range(50)]
     docs = spark.createDataFrame(pairs, "a string, b string")
-    docs = fingerprints.add_fingerprint(fingerprints.add_fingerprint(docs, "a", "x"), "b", "y")
-    got = docs.select(fingerprints.likeness(F.col("x"), F.col("y"))).collect()
+    exact = fingerprints.add_fingerprint(fingerprints.add_fingerprint(docs, "a", "x", fraction=1), "b", "y", fraction=1)
+    got = exact.select(fingerprints.likeness(F.col("x"), F.col("y"))).collect()
     assert [r[0] for r in got] == [pytest.approx(4 / 12)] * 50
+    # By default half of the hashes stay: right on average, with the stated error for each pair.
+    docs = fingerprints.add_fingerprint(fingerprints.add_fingerprint(docs, "a", "x"), "b", "y")
+    kept, mean = docs.select(F.avg(F.size("x")), F.avg(fingerprints.likeness(F.col("x"), F.col("y")))).first()
+    assert kept == pytest.approx(4, abs=1)
+    assert mean == pytest.approx(4 / 12, abs=0.1)
 
 
 def test_archives_round_trip(spark, scratch_dir):
@@ -95,6 +100,23 @@ def test_archives_round_trip(spark, scratch_dir):
             assert (record.record_type, bytes(record.payload)) == ("response", payload)
 
 
+def test_archives_are_bounded_by_bytes(spark, scratch_dir):
+    rng, folder = random.Random(5), os.path.join(scratch_dir, "archive")
+    sizes = [10, 3000, 40_000, *[1500] * 30]
+    pages = [(i, "u", "".join(chr(rng.randrange(32, 127)) for _ in range(n))) for i, n in enumerate(sizes)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), folder, file_bytes=8000)
+    files = [os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder) if f.endswith(".txt")]
+    assert len(files) > 5 and sum(size > 8000 + 33_000 for size in files) <= 1
+    got = {r.record_id: bytes(r.payload).decode() for r in warc.read_archives(spark, folder).collect()}
+    assert got == {f"urn:page:{i}": html for i, _, html in pages}
+
+
+def test_archives_of_nothing(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "archive")
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
+    assert warc.read_archives(spark, folder).isEmpty()
+
+
 def test_damaged_records_are_reported():
     good = warc.encode_record("urn:page:1", "http://a.example/", b"<p>", hashlib.sha256(b"<p>").hexdigest(), None, "2020-01-01T00:00:00Z")
     assert warc.decode_record(good).problem is None

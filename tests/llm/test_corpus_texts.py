@@ -147,6 +147,12 @@ def test_similar_sets_meet_and_their_sketches_are_near(numbers, seed, percent):
     assert apart <= len(gone)
 
 
+def test_repeats_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([("ab" * 300, 1, 2, 3), (None, 4, 5, 6)], "text string, _key int, _spans int, _cut int")
+    got = repeats.remove_repeats(docs).select("_key", "_spans", "_cut", "n_bytes", "n_removed").collect()
+    assert sorted(map(tuple, got)) == [(1, 2, 3, 600, 600), (4, 5, 6, 0, 0)]
+
+
 # Benchmark leaks
 
 def test_leaks_with_edits_are_found_and_clean_texts_left_alone(spark):
@@ -168,6 +174,17 @@ def test_leaks_with_edits_are_found_and_clean_texts_left_alone(spark):
     assert all(r.leaks == [] for r in nothing)
 
 
+def test_short_items_have_to_occur_unchanged(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_BLOCK_BYTES", 20)  # Several passes, one for each block of items.
+    items = [(1, "What is 7 + 5?"), (2, "Yes"), (3, "twelve  apples"), (4, "a longer item that is still under forty"), (5, " ")]
+    texts = ["so what IS 7 + 5? twelve", "yes", "yes and no", "twelve applesauces", "what is 7 + 4?", None, "",
+             "twelve apples", "x a longer item that is still under forty x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.add_leaks(docs, spark.createDataFrame(items, "item_id long, text string"), output="text so far").collect()
+    assert {r.doc_id: [tuple(x) for x in r["text so far"]] for r in found if r["text so far"]} == {
+        0: [(1, 0)], 1: [(2, 0)], 7: [(3, 0)], 8: [(4, 0)]}
+
+
 # Toxicity
 
 def test_term_swaps_take_the_blame_off_a_group(spark):
