@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from itemflow.llm.words import mix, shingle_hashes
 from itemflow.operators.graph import connected_components
-from itemflow.session import cut_lineage, ship_package
+from itemflow.session import cut_lineage, scratch_tables, ship_package
 
 #: Documents of one meeting point that are compared at a time; larger ones are split into block pairs.
 _BLOCK = 4096
@@ -176,14 +176,40 @@ def _meeting_points(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(keys, "key long, set_id long")
 
 
-def _meetings(points: DataFrame) -> DataFrame:
-    """Rows (key, set_id, members) of the keys where different sets meet; each group of sets once."""
+def _meetings(points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where different sets meet, each group of sets once: pairs (src, dst), and larger groups (key, set_id, members)."""
     same = Window.partitionBy("key")
-    members = cut_lineage(points.withColumn("low", F.min("set_id").over(same)).withColumn("high", F.max("set_id").over(same))
-                          .where("low < high").select("key", "set_id").distinct())
-    groups = members.groupBy("key").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("set_id")).alias("all"))
-    first = groups.groupBy("members", "all").agg(F.min("key").alias("key")).select("key", "members")
-    return cut_lineage(members.join(cut_lineage(first), "key"))
+    with scratch_tables(points.sparkSession) as keep:
+        members = cut_lineage(
+            points.withColumn("low", F.min("set_id").over(same)).withColumn("high", F.max("set_id").over(same))
+            .where("low < high").select("key", "set_id").distinct())
+        groups = members.groupBy("key").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("set_id")).alias("all"),
+                                            F.min("set_id").alias("src"), F.max("set_id").alias("dst"))
+        pairs = keep(groups.where("members = 2").select("src", "dst").distinct())
+        first = cut_lineage(groups.where("members > 2").groupBy("members", "all").agg(F.min("key").alias("key")))
+        return pairs, keep(members.join(first.select("key", "members"), "key"))
+
+
+def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (src, dst) of sets that have different labels and may be similar, by their sketches."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ours, theirs = ([np.frombuffer(s, np.uint64) for s in batch[c].to_pylist()] for c in ("sketch", "sketch2"))
+            lengths = np.fromiter((min(len(a), len(b)) for a, b in zip(ours, theirs, strict=True)), np.int64, len(ours))
+            distance = np.zeros(len(ours), np.int64)
+            for length in np.unique(lengths).tolist():
+                rows = np.flatnonzero(lengths == length)
+                a, b = (np.stack([fold(words[i], length) for i in rows.tolist()]) for words in (ours, theirs))
+                distance[rows] = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+            near = distance * (100 + percent) <= batch["total"].to_numpy() * (100 - percent)
+            yield batch.select(["src", "dst"]).filter(pa.array(near))
+
+    ours = sets.select(F.col("set_id").alias("src"), "n_shingles", "label", "sketch")
+    theirs = sets.select(F.col("set_id").alias("dst"), F.col("n_shingles").alias("n2"), F.col("label").alias("label2"),
+                         F.col("sketch").alias("sketch2"))
+    return (pairs.join(ours, "src").join(theirs, "dst").where("label != label2")
+            .select("src", "dst", (F.col("n_shingles") + F.col("n2")).alias("total"), "sketch", "sketch2")
+            .mapInArrow(compare, "src long, dst long"))
 
 
 def _candidates(meetings: DataFrame, sets: DataFrame, percent: int, spanning: bool) -> DataFrame:
@@ -254,12 +280,13 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, pe
 
         return a.combine(b, test).astype(bool)
 
-    texts = docs.join(cut_lineage(sets.join(wanted, "set_id").select("set_id", F.col("first").alias("doc_id"))), "doc_id")
-    known = cut_lineage(texts.select("set_id", "text").mapInArrow(shingles, "set_id long, shingles binary")
-                        .dropDuplicates(["set_id"]))
-    return (pairs.join(known.withColumnsRenamed({"set_id": "src", "shingles": "a"}), "src")
-            .join(known.withColumnsRenamed({"set_id": "dst", "shingles": "b"}), "dst")
-            .where(similar("a", "b")).select("src", "dst"))
+    with scratch_tables(docs.sparkSession) as keep:
+        owners = cut_lineage(sets.join(wanted, "set_id").select("set_id", F.col("first").alias("doc_id")))
+        known = cut_lineage(docs.join(owners, "doc_id").select("set_id", "text")
+                            .mapInArrow(shingles, "set_id long, shingles binary").dropDuplicates(["set_id"]))
+        return keep(pairs.join(known.withColumnsRenamed({"set_id": "src", "shingles": "a"}), "src")
+                    .join(known.withColumnsRenamed({"set_id": "dst", "shingles": "b"}), "dst")
+                    .where(similar("a", "b")).select("src", "dst"))
 
 
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, text_ids: bool = False) -> DataFrame:
@@ -272,23 +299,33 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, text_ids:
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    with scratch_tables(docs.sparkSession) as keep:
+        return keep(_linked(docs, width, percent, text_ids))
+
+
+def _linked(docs: DataFrame, width: int, percent: int, text_ids: bool) -> DataFrame:
     named_texts = docs.withColumn("text_id", F.xxhash64("text")) if text_ids else docs
     described = cut_lineage(_shingle_sets(named_texts, width, percent))
     sets = cut_lineage(described.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
-    meetings = _meetings(_meeting_points(docs, width, percent))
+    pairs, groups = _meetings(_meeting_points(docs, width, percent))
     labelled, links = sets.withColumn("label", F.col("set_id")), None
-    # A few meeting points connect the copies of large groups, so that all others need not report them
-    # again. Then what connects the remaining candidates, closest pairs first; then every pair still apart.
-    for spanning, groups in ((True, meetings.where("key % 16 = 0")), (True, meetings), (False, None)):
-        if groups is None:  # Where no pair came near, or only two sets met, there is nothing left to find.
-            groups = meetings.where("members > 2").join(met.select("key").distinct(), "key", "left_semi")
-        met = cut_lineage(_candidates(groups, labelled, percent, spanning))
-        pairs = cut_lineage(met.select("src", "dst").distinct())
-        found = cut_lineage(_verified(pairs, docs, sets, width, percent))
+
+    def link(candidates: DataFrame) -> None:
+        """Verify candidates and label the sets by all links so far."""
+        nonlocal labelled, links
+        found = _verified(cut_lineage(candidates.select("src", "dst").distinct()), docs, sets, width, percent)
         links = found if links is None else links.unionByName(found)
         labels = cut_lineage(connected_components(sets.select(F.col("set_id").alias("id")), links))
         labelled = sets.join(labels.withColumnsRenamed({"id": "set_id", "component": "label"}), "set_id")
+
+    # A few meeting points connect the copies of large groups, so that all others need not report them again.
+    link(_candidates(groups.where("key % 16 = 0"), labelled, percent, spanning=True))
+    # Then what connects the remaining candidates, closest pairs first.
+    met = cut_lineage(_candidates(groups, labelled, percent, spanning=True))
+    link(met.select("src", "dst").unionByName(_near(pairs, labelled, percent)))
+    # Then every pair still apart. Where no pair came near, there is nothing left to find.
+    link(_candidates(groups.join(met.select("key").distinct(), "key", "left_semi"), labelled, percent, spanning=False))
     names = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
     named = cut_lineage(labelled.join(names, "label").select("set_id", "component_id"))
     return described.join(named, "set_id", "left").select(

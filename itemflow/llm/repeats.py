@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemflow.session import cut_lineage, ship_package
+from itemflow.session import cut_lineage, scratch_tables, ship_package
 
 _GRAM = 32
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)
@@ -259,7 +259,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select(text.alias("text"), F.xxhash64(text).alias("key"))
-    spans = cut_lineage(repeated_spans(keyed, length)).withColumnsRenamed({"key": "removed key", "spans": "removed spans"})
+    with scratch_tables(docs.sparkSession) as keep:
+        spans = keep(repeated_spans(keyed, length)).withColumnsRenamed({"key": "removed key", "spans": "removed spans"})
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
