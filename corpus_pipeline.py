@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemflow.llm import decontamination, jaccard_join, mixing, repeats, toxicity
-from itemflow.session import cut_lineage
+from itemflow.session import cut_lineage, scratch_tables
 from itemflow.sources.tables import read_table
 
 #: Passages of 50 words have this many bytes or more, even if the words are short.
@@ -29,7 +29,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows that share an id are told apart by their texts; equal texts with one id, or none, are kept once.
     """
-    links = cut_lineage(jaccard_join.link_documents(docs, width=5, percent=80, text_ids=True))
+    links = jaccard_join.link_documents(docs, width=5, percent=80, text_ids=True)
     copies = cut_lineage(links.where("doc_id != component_id").select("doc_id", "text_id").distinct())
     repeated = cut_lineage(links.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"))
     kept = (docs.withColumn("text_id", F.xxhash64("text")).join(copies, ["doc_id", "text_id"], "left_anti")
@@ -76,5 +76,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, sf_dir))
+        with scratch_tables(spark) as keep:
+            docs = keep(stage(spark, docs, sf_dir))
     return docs
