@@ -13,9 +13,7 @@ No link is ever wrong.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itemflow.operators.cells import cell_count, nearest_pivots, sorted_groups
 from itemflow.operators.graph import connected_components
 from itemflow.session import cut_lineage, ship_package
 
@@ -36,23 +35,6 @@ _TILE = 1024
 _EXACT = 1024
 
 
-@lru_cache(maxsize=4)
-def pivots(count: int, dimensions: int) -> np.ndarray:
-    """Random directions, the same in every task."""
-    found = np.random.default_rng(count).standard_normal((count, dimensions), np.float32)
-    return found / np.linalg.norm(found, axis=1, keepdims=True)
-
-
-def nearest_pivots(units: np.ndarray, count: int) -> np.ndarray:
-    """Numbers of the pivots nearest to each unit vector, in rising order."""
-    each, found = min(PIVOTS_EACH, count), []
-    step = max(1, 2 ** 24 // count)
-    for start in range(0, len(units), step):
-        products = units[start:start + step].astype(np.float32) @ pivots(count, units.shape[1]).T
-        found.append(np.sort(np.argpartition(-products, each - 1, axis=1)[:, :each], axis=1))
-    return np.concatenate(found).astype(np.int32)
-
-
 def quantise(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """8-bit numbers, the scale of each vector, and the length of what rounding took from it."""
     scales = np.abs(units).max(axis=1) / 127
@@ -151,13 +133,15 @@ def _describe(vectors: DataFrame) -> DataFrame:
 
 def _in_cells(distinct: DataFrame, count: int) -> DataFrame:
     """Add the numbers of the cells that each vector visits."""
+    each = PIVOTS_EACH
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = [np.frombuffer(v, np.float64) for v in batch["vector"].to_pylist()]
             cells: list[list[int]] = [[]] * len(vectors)
             for size in {len(v) for v in vectors}:
                 rows = [i for i, v in enumerate(vectors) if len(v) == size]
-                found = nearest_pivots(_units(np.stack([vectors[i] for i in rows])), count)
+                found = nearest_pivots(_units(np.stack([vectors[i] for i in rows])), count, each)
                 for i, numbers in zip(rows, found.tolist(), strict=True):
                     cells[i] = numbers
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int32()))],
@@ -197,20 +181,8 @@ def _compare_cells(placed: DataFrame, threshold: float) -> DataFrame:
              pa.array([keys[i] for i in cell.root[rows]], pa.binary())], ["key", "links", "root"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted, so a group ends where its marks change; the last one of a batch may go on.
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            marks = np.stack([batch[c].to_numpy() for c in group])
-            borders = (np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(axis=0)) + 1).tolist()
-            for start, end in zip([0, *borders], [*borders, batch.num_rows], strict=True):
-                if held and any(held[0][c][0].as_py() != marks[k, start] for k, c in enumerate(group)):
-                    yield links(held)
-                    held = []
-                held.append(batch.slice(start, end - start))
-        if held:
-            yield links(held)
+        for rows in sorted_groups(batches, group):
+            yield links(rows)
 
     return (visits.repartition(*group).sortWithinPartitions(*group)
             .mapInArrow(compare, "key binary, links long, root binary"))
@@ -231,9 +203,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     described = cut_lineage(_describe(vectors.select(F.col("vec_id").cast("long"), "embedding")))
     distinct = cut_lineage(described.where("key is not null").groupBy("key").agg(
         F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first")))
-    # Cells and their vectors grow alike, with the square root of the table.
-    count = max(1, PIVOTS_EACH * math.isqrt(distinct.count()))
-    placed = _in_cells(distinct.select("key", "vector", "copies"), count)
+    placed = _in_cells(distinct.select("key", "vector", "copies"), cell_count(distinct.count(), PIVOTS_EACH))
     found = cut_lineage(_compare_cells(placed, threshold))
     links = found.groupBy("key").agg(F.sum("links").alias("links"))
     components = connected_components(

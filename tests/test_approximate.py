@@ -1,9 +1,11 @@
 """Approximate jobs stay within their stated error against the exact jobs."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from itemflow.operators.approximate import approx_pairs
 from itemflow.plans import items, vectors
 
 SFS = ["sf0.01", "odd"]
@@ -37,6 +39,20 @@ def test_approx_near_duplicates(spark, sf):
     assert len(approx) >= 0.9 * len(exact)
 
 
+def _made_up_vectors(spark, n):
+    spread = np.random.default_rng(3).normal(0, 0.02, (n, 8))
+    return spark.createDataFrame([(f"s{i:03}", [1.0 + float(x) for x in row]) for i, row in enumerate(spread)],
+                                 "raw_item string, embedding array<float>")
+
+
+def test_candidates_are_compared_where_they_meet(spark):
+    rows = _made_up_vectors(spark, 200)
+    pairs = approx_pairs(rows, None, "raw_item", 0.1, 8)
+    assert "hashpartitioning(key_a" not in pairs._jdf.queryExecution().toString()
+    got = [(r.key_a, r.key_b) for r in pairs.collect()]
+    assert len(got) == len(set(got)) == 200 * 199 // 2 and all(a < b for a, b in got)
+
+
 @pytest.mark.parametrize("sf", SFS)
 def test_approx_quantiles(spark, sf):
     d = data_dir(sf)
