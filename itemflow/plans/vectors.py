@@ -95,7 +95,7 @@ def approx_nearest_catalog_entry(spark: SparkSession, tables_dir: str,
     cat = _catalog(spark, tables_dir).select(F.col("entry_id"), "embedding")
     qa = q.select("raw_item", "embedding")
     ca = cat.select(F.col("entry_id").cast("string").alias("raw_item"), "embedding")
-    pairs = approx_pairs(qa, ca, "raw_item", vectors.max_distance(threshold), config.EMBEDDING_DIMENSION)
+    pairs = approx_pairs(qa, ca, "raw_item", vectors.max_distance(threshold), config.EMBEDDING_DIMENSION, nearest=True)
     known = pairs.where(vectors.is_known(F.col("distance"), threshold))
     best = known.groupBy(F.col("key_a").alias("raw_item")).agg(
         F.min(F.struct("distance", F.col("key_b").cast("long").alias("entry_id"))).alias("b"))

@@ -53,6 +53,14 @@ def test_candidates_are_compared_where_they_meet(spark):
     assert len(got) == len(set(got)) == 200 * 199 // 2 and all(a < b for a, b in got)
 
 
+def test_only_the_nearest_leaves_a_cell(spark):
+    rows = _made_up_vectors(spark, 200)
+    every = approx_pairs(rows, rows, "raw_item", 0.1, 8)
+    nearest = approx_pairs(rows, rows, "raw_item", 0.1, 8, nearest=True).collect()
+    assert every.count() == 200 * 200 and len(nearest) <= 200 * 6
+    assert {r.key_a for r in nearest} == {r.key_b for r in nearest if r.key_a == r.key_b}
+
+
 @pytest.mark.parametrize("sf", SFS)
 def test_approx_quantiles(spark, sf):
     d = data_dir(sf)
