@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from itemflow.operators.neighbours import DimensionMismatch, nearest_entry, pairs_within
+from itemflow.operators.neighbours import DimensionMismatch, _cross_blocks, nearest_entry, near_pairs, pairs_within
 
 
 def frames(spark, rng, nq=60, nc=40, dim=8, dup=True):
@@ -104,3 +104,21 @@ def test_banded_blocked_self_join_on_cached_vectors(spark):
     blocked = {(r.key_a, r.key_b): r.distance for r in
                pairs_within(q, None, "raw_item", limit, broadcast_limit_bytes=0, block_rows=97).collect()}
     assert blocked == broadcast and len(broadcast) > 0
+
+
+def test_near_pairs_come_a_bounded_number_at_a_time():
+    same = np.zeros((1200, 4), np.float32)
+    parts = [len(i) for i, _, _ in near_pairs(same, same, 0.1)]
+    assert sum(parts) == 1200 * 1200 and max(parts) <= 262_144
+
+
+def test_a_small_side_does_not_multiply_the_large_one(spark):
+    rng = np.random.default_rng(5)
+    rows = [(f"s{i:03}", [float(x) for x in v]) for i, v in enumerate(rng.normal(0, 0.1, (300, 4)))]
+    large = spark.createDataFrame(rows, "raw_item string, embedding array<float>")
+    small = large.where("raw_item < 's020'")
+    blocked = pairs_within(large, small, "raw_item", 0.02, broadcast_limit_bytes=0, block_rows=20)
+    wanted = pairs_within(large, small, "raw_item", 0.02)
+    assert sorted(map(tuple, blocked.collect())) == sorted(map(tuple, wanted.collect()))
+    sent, copied = _cross_blocks(large, small, "raw_item", 15, 1)
+    assert (sent.count(), copied.count()) == (300, 20 * 15)
