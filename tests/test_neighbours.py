@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from itemflow.operators import neighbours
 from itemflow.operators.neighbours import DimensionMismatch, _cross_blocks, nearest_entry, near_pairs, pairs_within
 
 
@@ -122,3 +123,30 @@ def test_a_small_side_does_not_multiply_the_large_one(spark):
     assert sorted(map(tuple, blocked.collect())) == sorted(map(tuple, wanted.collect()))
     sent, copied = _cross_blocks(large, small, "raw_item", 15, 1)
     assert (sent.count(), copied.count()) == (300, 20 * 15)
+
+
+def test_many_candidates_are_not_all_compared(monkeypatch):
+    rng = np.random.default_rng(8)
+    lines = rng.normal(size=(20, 16))
+    points = (lines[rng.integers(0, 20, 6000)] + rng.normal(0, 0.1, (6000, 16))).astype(np.float32)
+    points[7], points[11] = points[3], np.nan
+    some, ids = points[:300].copy(), rng.permutation(6000)
+    distances = np.round(((some[:, None].astype(np.float64) - points) ** 2).sum(2), 6)
+    compared, factors = [], neighbours._factors
+    monkeypatch.setattr(neighbours, "_factors", lambda a, b: compared.append(len(a) * len(b)) or factors(a, b))
+
+    found = {(i, j): d for part in near_pairs(some, points, 0.3) for i, j, d in zip(*part, strict=True)}
+    assert found == {(i, j): distances[i, j] for i, j in np.argwhere(distances <= 0.3)}
+    assert sum(compared) < distances.size / 4
+
+    compared.clear()
+    points[11] = points[12]
+    distances[:, 11] = distances[:, 12]
+    groups = np.arange(6000) % 3
+    for own, others in ((None, None), (groups[:300], groups)):
+        wanted = np.where(np.isnan(distances) | (False if own is None else own[:, None] == others), np.inf, distances)
+        entry, distance = neighbours.nearest_kernel(some, ids, points, own, others)
+        assert (distance == wanted.min(1)).all() and entry[11] == -1
+        ties = np.where(wanted == wanted.min(1)[:, None], ids, 6000).min(1)
+        assert (np.delete(entry, 11) == np.delete(ties, 11)).all()
+    assert sum(compared) < distances.size
