@@ -105,3 +105,11 @@ def test_pluggable_readers_agree_with_builtin(spark):
     plugged = {r.path: (r.text, r.text_method) for r in
                documents.extract_text(monitored, TaggedPdfReader, TaggedImageReader).collect()}
     assert builtin == plugged
+
+
+def test_wide_gaps_inside_a_text_do_not_slow_stripping(spark):
+    wide = "a" + " " * 400_000 + "b"
+    texts = [f" \x1f{wide}\n\x1c ", " \n" * 200_000, "", None, "\U0001F600 "]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, t string")
+    stripped = dict(rows.select("n", text.strip_outer(F.col("t"))).collect())
+    assert stripped == {n: t and t.strip() for n, t in enumerate(texts)}
