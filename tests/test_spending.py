@@ -74,3 +74,12 @@ def test_lines_that_are_no_prices(spark):
         text.billed_items("text").alias("billed"), text.header_value("text", "Vendor").alias("vendor")).first()
     assert [tuple(b) for b in row.billed] == [(2, Decimal("3.50")), (None, None), (None, None), (None, Decimal("1.00")), (None, None)]
     assert row.vendor is None
+
+
+def test_what_a_very_long_invoice_bills(spark):
+    """Time grows with the lines of an invoice, not with their square."""
+    lines = "INVOICE 1\n" + "".join(f"ITEM: bolt {n}\n  qty {n} x 0.10 EUR\n" for n in range(30_000)) + "ITEM: last"
+    texts = spark.createDataFrame([(0, lines), (1, None), (2, ""), (3, "ITEM: a\nITEM: b\n  qty 2 x 1.50 EUR")], "n int, text string")
+    billed = dict(texts.select("n", text.billed_items("text")).collect())
+    assert [tuple(b) for b in billed[0]] == [(n, Decimal("0.10")) for n in range(30_000)] + [(None, None)]
+    assert (billed[1], billed[2]) == (None, []) and [tuple(b) for b in billed[3]] == [(None, None), (2, Decimal("1.50"))]
