@@ -64,34 +64,36 @@ def swap_terms(text: str, groups: Sequence[Sequence[str]] = IDENTITY_TERMS) -> s
 
 
 def _matrix(rows: Sequence[np.ndarray], columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column numbers of the features that are among ``columns``."""
-    lengths = [len(r) for r in rows]
+    """Row and column numbers of the features, all of which are among ``columns``."""
     features = np.concatenate(rows) if len(rows) else np.empty(0, np.int32)
-    at = np.searchsorted(columns, features)
-    known = columns[np.minimum(at, len(columns) - 1)] == features if len(columns) else np.zeros(len(at), bool)
-    return np.repeat(np.arange(len(rows)), lengths)[known], at[known]
+    return np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.searchsorted(columns, features)
+
+
+def telling_features(texts: DataFrame) -> np.ndarray:
+    """Features that are more common in one class of ``texts`` (toxic, features) than chance explains."""
+    n, share = texts.agg(F.count("*"), F.avg("toxic")).first()
+    if not n:
+        return np.empty(0, np.int32)
+    with_it, bad = F.count("*"), F.sum("toxic")
+    surprise = (bad - with_it * share) / F.sqrt(F.greatest(with_it * share * (1 - share), F.lit(1e-9)))
+    found = (texts.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
+             .agg(with_it.alias("with_it"), surprise.alias("surprise"))
+             .where((F.col("with_it") >= 3) & (F.abs("surprise") >= 4)))
+    return np.sort(found.select("feature").toArrow()["feature"].to_numpy())
 
 
 def fit(features: Sequence[np.ndarray], toxic: np.ndarray, swapped: Sequence[np.ndarray | None],
         fairness: float = 5.0, ridge: float = 1e-4, steps: int = 600) -> Model:
     """Logistic regression on feature presence, with a penalty on score changes under term swaps.
 
-    Features that are no more common in either class than chance explains are left out first. Without
-    rows of both classes, the model scores every text by the share of toxic rows.
+    Without rows of both classes, the model scores every text by the share of toxic rows.
     """
     toxic = np.asarray(toxic, float)
     rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
     start = float(np.log(rate / (1 - rate)))
     if not 0 < toxic.sum() < len(toxic):
         return Model({}, start)
-    everything = np.concatenate(features)
-    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    with_it = np.bincount(everything, minlength=_FEATURES).astype(float)
-    bad = np.bincount(everything, weights=toxic[row], minlength=_FEATURES)
-    share = toxic.mean()
-    surprise = (bad - with_it * share) / np.sqrt(np.maximum(with_it * share * (1 - share), 1e-9))
-    columns = np.flatnonzero((with_it >= 3) & (np.abs(surprise) >= 4)).astype(np.int32)
-
+    columns = np.unique(np.concatenate([*features, *(s for s in swapped if s is not None)]))
     rows, at = _matrix(features, columns)
     pairs = [i for i, s in enumerate(swapped) if s is not None]
     own = _matrix([features[i] for i in pairs], columns)
@@ -120,7 +122,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
 
     ``labels`` has doc_id and toxic (0 or 1). At most ``rows`` of them are used, chosen by a hash; rows
     without an id or label are left out, and of several labels for an id the highest counts. Null texts
-    are empty.
+    are empty. Only features that tell the classes apart leave the tasks.
     """
     ship_package(docs.sparkSession)
     chosen = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -130,16 +132,24 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
         terms = {term for group in groups for term in group}
         for batch in batches:
             texts = [text or "" for text in batch["text"]]
-            swaps = [None if terms.isdisjoint(_WORD.findall(t.lower())) else text_features(swap_terms(t, groups)).tobytes()
+            swaps = [None if terms.isdisjoint(_WORD.findall(t.lower())) else text_features(swap_terms(t, groups))
                      for t in texts]
             yield pd.DataFrame({"toxic": batch["toxic"], "swapped": swaps,
-                                "features": [text_features(t).tobytes() for t in texts]})
+                                "features": [text_features(t) for t in texts]})
+
+    texts = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+                        .mapInPandas(extract, "toxic int, swapped array<int>, features array<int>"))
+    telling = np.zeros(_FEATURES, bool)
+    telling[telling_features(texts)] = True
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for column in ("swapped", "features"):
+                batch[column] = [None if f is None else f[telling[f]] for f in batch[column]]
+            yield batch
 
-    found = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-                        .mapInPandas(extract, "toxic int, swapped binary, features binary")).toArrow()
-    as_rows = [[None if b is None else np.frombuffer(b, np.int32) for b in found[c].to_pylist()]
-               for c in ("features", "swapped")]
-    return fit(as_rows[0], found["toxic"].to_numpy(), as_rows[1])
+    found = texts.mapInPandas(choose, texts.schema).toArrow().to_pandas()
+    return fit(found["features"], found["toxic"].to_numpy(), found["swapped"])
 
 
 def add_toxicity(docs: DataFrame, model: Model, text: str = "text", output: str = "toxicity") -> DataFrame:

@@ -209,6 +209,17 @@ def test_term_swaps_take_the_blame_off_a_group(spark):
     assert fair[2] > 0.8 > toxicity.THRESHOLD > fair[0]
 
 
+def test_only_telling_features_leave_the_training_tasks(spark, monkeypatch):
+    # Invented sentences in which one invented word is an insult.
+    rng = random.Random(3)
+    docs = spark.createDataFrame([(i, words(rng, 30) + " blorgs" * (i % 3 == 0), "x") for i in range(300)], TEXTS)
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int")
+    fitted, fit = [], toxicity.fit
+    monkeypatch.setattr(toxicity, "fit", lambda features, *others: fitted.extend(features) or fit(features, *others))
+    model = toxicity.train(docs, labels)
+    assert {f for row in fitted for f in row} == set(toxicity.word_features("blorgs")) == set(model.weights)
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame(ODD, TEXTS)
     model = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"))
